@@ -16,7 +16,11 @@ _TWO_32 = 4294967296.0
 
 
 def uniform(seed: Column | str | int, *key: Column | str) -> Column:
-    """Uniform draw on [0, 1) keyed by ``seed`` and ``key`` (columns or literals)."""
+    """Uniform draw on [0, 1) keyed by ``seed`` and ``key``.
+
+    Strings name columns; pass ``F.lit(...)`` for a literal key part. An integer
+    seed is a literal.
+    """
     parts = [_as_col(seed)] + [_as_col(k) for k in key]
     h = F.md5(F.concat_ws(":", *[p.cast("string") for p in parts]))
     return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(_TWO_32)
@@ -25,4 +29,6 @@ def uniform(seed: Column | str | int, *key: Column | str) -> Column:
 def _as_col(x: Column | str | int) -> Column:
     if isinstance(x, Column):
         return x
+    if isinstance(x, str):
+        return F.col(x)
     return F.lit(x)

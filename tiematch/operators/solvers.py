@@ -247,9 +247,9 @@ def _bids_of(saved: DataFrame, keys: list[str], k: int) -> DataFrame:
 
 
 def _save_meta(spark: SparkSession, state_dir: str, meta: dict) -> None:
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{state_dir}/_meta")
+    spark.range(1).select(F.lit(json.dumps(meta)).alias("meta")).write.mode("overwrite").text(
+        f"{state_dir}/_meta"
+    )
 
 
 def _load_meta(spark: SparkSession, state_dir: str) -> dict:

@@ -30,7 +30,7 @@ def _clean_lines(content: Column) -> Column:
 
 def _line_ok(line: Column) -> Column:
     toks = split_tokens(line)
-    return F.forall(toks, token_is_valid) & ~F.coalesce(toks[0].startswith("-"), F.lit(False))
+    return F.forall(toks, token_is_valid) & ~F.coalesce(F.try_element_at(toks, F.lit(1)).startswith("-"), F.lit(False))
 
 
 def judge_instances(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
@@ -38,15 +38,15 @@ def judge_instances(files: DataFrame, path_col: str = "path", content_col: str =
     body_lines, format_ok (header and line count), valid and reason."""
     lines = _clean_lines(F.col(content_col))
     j = files.select(F.col(path_col).alias("instance_id"), lines.alias("lines"))
-    head = F.element_at("lines", 1)
+    head = F.try_element_at("lines", F.lit(1))
     htoks = split_tokens(head)
-    n = digits_value(F.element_at(htoks, 1))
+    n = digits_value(F.try_element_at(htoks, F.lit(1)))
     j = j.select(
         "instance_id",
         head.alias("header"),
         F.when(n >= 1, n).alias("n"),
-        digits_value(F.element_at(htoks, 2)).alias("pi_pct"),
-        digits_value(F.element_at(htoks, 3)).alias("pt_pct"),
+        digits_value(F.try_element_at(htoks, F.lit(2))).alias("pi_pct"),
+        digits_value(F.try_element_at(htoks, F.lit(3))).alias("pt_pct"),
         F.when(F.size("lines") >= 1, F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))
         .otherwise(F.array().cast("array<string>"))
         .alias("body"),

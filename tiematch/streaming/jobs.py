@@ -54,7 +54,7 @@ def pref_lines_job(root: str) -> IncrementalTable:
     )
 
 
-def scores_job(root: str, buckets: int = 16) -> IncrementalTable:
+def scores_job(root: str, buckets: int = 4) -> IncrementalTable:
     """Ranked lists from scored rows, recomputed per touched owner bucket."""
     return IncrementalTable(
         root, ["market_id", "side"], {"ranked": S.rank_scores}, bucket_by=["owner_id"], buckets=buckets
@@ -66,7 +66,7 @@ def instances_job(root: str) -> AppendPerBatch:
     return AppendPerBatch(root, {"entries": I.read_instances, "rejected": I.rejected_instances})
 
 
-def claims_job(root: str, entries: DataFrame, buckets: int = 16) -> IncrementalTable:
+def claims_job(root: str, entries: DataFrame, buckets: int = 4) -> IncrementalTable:
     """Claim verdicts, recomputed per touched claim bucket against fixed parsed lists."""
     return IncrementalTable(
         root, [], {"verdicts": lambda raw: CL.audit_claims(raw, entries)}, bucket_by=["claim_id"], buckets=buckets
