@@ -106,3 +106,17 @@ def test_partitioning_does_not_change_results(spark):
     b = SV.solve(spark.createDataFrame(list(reversed(rows)), schema).repartition(5), SV.KIRALY, num_partitions=3)
     assert pairs_of(a) == pairs_of(b)
     assert sorted(a.trace.collect()) == sorted(b.trace.collect())
+
+
+def test_packed_and_struct_orders_agree(spark, monkeypatch):
+    rng = random.Random(21)
+    rows = [(m, *r) for m in range(1, 61) for r in random_market(rng, True)]
+    schema = "market_id bigint, proposer_id bigint, acceptor_id bigint, p_rank bigint, p_pos bigint, a_rank bigint, a_pos bigint"
+    edges = spark.createDataFrame(rows, schema)
+    for algorithm in (SV.GALE_SHAPLEY, SV.KIRALY):
+        packed = SV.solve(edges, algorithm)
+        monkeypatch.setattr(SV, "PACK_LIMIT", 0)
+        plain = SV.solve(edges, algorithm)
+        monkeypatch.undo()
+        assert pairs_of(packed) == pairs_of(plain)
+        assert sorted(packed.trace.collect()) == sorted(plain.trace.collect())

@@ -73,7 +73,44 @@ def _initial_state(edges: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _round_sql(view: str, keys: list[str], algorithm: str) -> str:
+# Ranks and positions below this bound let an order be packed into one BIGINT,
+# which Spark aggregates with a hash aggregate instead of sorting structs.
+PACK_LIMIT = 1 << 30
+_POS_MASK = PACK_LIMIT - 1
+
+
+def _winner_pos(algorithm: str, packed: bool) -> str:
+    """Aggregate giving the ``a_pos`` of an acceptor's best in-play edge.
+
+    Gale-Shapley prefers (a_rank, held first, a_pos); Kiraly prefers (certain
+    first, a_rank, later pass first, held first, a_pos). Packed, the same order
+    is one BIGINT whose low bits are a_pos.
+    """
+    if not packed:
+        if algorithm == GALE_SHAPLEY:
+            return "min(struct(a_rank, NOT held, a_pos)).a_pos"
+        return "min(struct(uncertain, a_rank, -struck, NOT held, a_pos)).a_pos"
+    if algorithm == GALE_SHAPLEY:
+        key = "shiftleft(a_rank, 31) | shiftleft(CAST(NOT held AS BIGINT), 30) | a_pos"
+    else:
+        key = (
+            "shiftleft(CAST(uncertain AS BIGINT), 62) | shiftleft(a_rank, 32)"
+            " | shiftleft(CAST(1 - struck AS BIGINT), 31) | shiftleft(CAST(NOT held AS BIGINT), 30) | a_pos"
+        )
+    return f"min({key}) & {_POS_MASK}"
+
+
+def _proposer_order(packed: bool) -> str:
+    """Kiraly's bid order over a proposer's edges: (struck, p_rank, taken, p_pos)."""
+    if not packed:
+        return "struct(struck, p_rank, taken, p_pos)"
+    return (
+        "shiftleft(CAST(struck AS BIGINT), 61) | shiftleft(p_rank, 31)"
+        " | shiftleft(CAST(taken AS BIGINT), 30) | p_pos"
+    )
+
+
+def _round_sql(view: str, keys: list[str], algorithm: str, packed: bool = False) -> str:
     """One full round (acceptors choose, then proposers pick their next bid) as one query.
 
     Written as a single statement so that each round is analysed once.
@@ -81,12 +118,11 @@ def _round_sql(view: str, keys: list[str], algorithm: str) -> str:
     k = ", ".join(keys)
     kk = " AND ".join(f"s.{c} <=> w.{c}" for c in keys)
     ks = ", ".join(f"s.{c}" for c in keys)
+    winner = _winner_pos(algorithm, packed)
     if algorithm == GALE_SHAPLEY:
-        order = "struct(a_rank, NOT held, a_pos)"
         strike = "in_play AND NOT win"
         limit = 1
     else:
-        order = "struct(uncertain, a_rank, -struck, NOT held, a_pos)"
         strike = "in_play AND NOT win AND taken AND NOT uncertain"
         limit = 2
     accepted = f"""
@@ -97,16 +133,16 @@ def _round_sql(view: str, keys: list[str], algorithm: str) -> str:
                s.struck, s.taken, s.uncertain, w.win_pos, (s.bid OR s.held) AS in_play,
                coalesce((s.bid OR s.held) AND s.a_pos = w.win_pos, false) AS win
         FROM {view} s LEFT JOIN (
-          SELECT {k}, acceptor_id, min({order}).a_pos AS win_pos
+          SELECT {k}, acceptor_id, {winner} AS win_pos
           FROM {view} WHERE bid OR held GROUP BY {k}, acceptor_id
         ) w ON {kk} AND s.acceptor_id = w.acceptor_id
       )"""
     return f"""
-    SELECT * FROM ({_propose_sql(f"({accepted}) a WHERE struck < {limit}", keys, algorithm)})
+    SELECT * FROM ({_propose_sql(f"({accepted}) a WHERE struck < {limit}", keys, algorithm, packed)})
     """
 
 
-def _propose_sql(source: str, keys: list[str], algorithm: str) -> str:
+def _propose_sql(source: str, keys: list[str], algorithm: str, packed: bool = False) -> str:
     """Add ``uncertain`` and ``bid`` for the coming round to a state without them."""
     k = ", ".join(keys)
     prop = f"PARTITION BY {k}, proposer_id"
@@ -116,7 +152,7 @@ def _propose_sql(source: str, keys: list[str], algorithm: str) -> str:
         SELECT {cols}, false AS uncertain,
                NOT bool_or(held) OVER ({prop}) AND p_pos = min(p_pos) OVER ({prop}) AS bid
         FROM {source}"""
-    order = "struct(struck, p_rank, taken, p_pos)"
+    order = _proposer_order(packed)
     return f"""
         SELECT {cols},
                held AND bool_or(NOT taken) OVER ({prop}, p_rank) AS uncertain,
@@ -125,16 +161,22 @@ def _propose_sql(source: str, keys: list[str], algorithm: str) -> str:
         FROM {source}"""
 
 
-def _propose(state: DataFrame, keys: list[str], algorithm: str) -> DataFrame:
+def _propose(state: DataFrame, keys: list[str], algorithm: str, packed: bool = False) -> DataFrame:
     """Add ``bid`` (and ``uncertain``) for the coming round from the state at its start."""
     view = _temp_view(state)
-    return state.sparkSession.sql(_propose_sql(view, keys, algorithm))
+    return state.sparkSession.sql(_propose_sql(view, keys, algorithm, packed))
 
 
-def _round(state: DataFrame, keys: list[str], algorithm: str) -> DataFrame:
+def _round(state: DataFrame, keys: list[str], algorithm: str, packed: bool = False) -> DataFrame:
     """The state after one round, with the next round's bids marked."""
     view = _temp_view(state)
-    return state.sparkSession.sql(_round_sql(view, keys, algorithm))
+    return state.sparkSession.sql(_round_sql(view, keys, algorithm, packed))
+
+
+def _fits_packing(state: DataFrame) -> bool:
+    """True when every rank and position is below PACK_LIMIT (checked once per solve)."""
+    m = state.agg(F.max(F.greatest("p_pos", "a_pos", "p_rank", "a_rank")).alias("m")).first()["m"]
+    return m is None or m < PACK_LIMIT
 
 
 def _temp_view(df: DataFrame) -> str:
@@ -266,12 +308,13 @@ def _run(
     n_bids: int,
     max_rounds: int | None,
     record_start: bool,
+    packed: bool = False,
 ) -> tuple[int, bool]:
     """Run rounds until no edge bids (or ``max_rounds``), then save state, bids and manifest."""
     k = start_round
     counts = [_bids_of(state, keys, k)] if record_start else []
     while n_bids > 0 and (max_rounds is None or k - start_round < max_rounds):
-        state, n_bids = _save_round(_round(state, keys, algorithm), _round_path(state_dir, k + 1))
+        state, n_bids = _save_round(_round(state, keys, algorithm, packed), _round_path(state_dir, k + 1))
         k += 1
         counts.append(_bids_of(state, keys, k))
     converged = n_bids == 0
@@ -318,8 +361,9 @@ def solve(
     init = _initial_state(edges, keys)
     if num_partitions:
         init = init.repartition(num_partitions, *keys, "proposer_id")
-    state, n_bids = _save_round(_propose(init, keys, algorithm), _round_path(state_dir, 0))
-    rounds, converged = _run(spark, state, keys, algorithm, state_dir, 0, n_bids, max_rounds, True)
+    packed = _fits_packing(edges)
+    state, n_bids = _save_round(_propose(init, keys, algorithm, packed), _round_path(state_dir, 0))
+    rounds, converged = _run(spark, state, keys, algorithm, state_dir, 0, n_bids, max_rounds, True, packed)
     return MatchResult(spark, algorithm, keys, state_dir, rounds, converged, roster)
 
 
@@ -339,7 +383,8 @@ def resume(
         return MatchResult(spark, algorithm, keys, state_dir, k, True, roster)
     state = spark.read.parquet(_round_path(state_dir, k))
     n_bids = state.where("bid").limit(1).count()
-    rounds, converged = _run(spark, state, keys, algorithm, state_dir, k, n_bids, max_rounds, False)
+    packed = _fits_packing(state)
+    rounds, converged = _run(spark, state, keys, algorithm, state_dir, k, n_bids, max_rounds, False, packed)
     return MatchResult(spark, algorithm, keys, state_dir, rounds, converged, roster)
 
 
