@@ -209,7 +209,7 @@ class MatchResult:
 
     def state(self) -> DataFrame:
         """The final edge state: edge columns, held, struck, taken, uncertain, bid."""
-        return self.spark.read.parquet(_round_path(self.state_dir, self.rounds))
+        return self.spark.read.parquet(_final_path(self.state_dir, self.rounds))
 
     @property
     def held(self) -> DataFrame:
@@ -298,6 +298,22 @@ def _load_meta(spark: SparkSession, state_dir: str) -> dict:
     return json.loads(spark.read.text(f"{state_dir}/_meta").first()[0])
 
 
+def _final_path(state_dir: str, k: int) -> str:
+    return f"{state_dir}/final/after={k:06d}"
+
+
+def _split_finished(state: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Write the markets with no pending bid to ``path`` and return the others.
+
+    A market where no edge bids is finished for good (its state is a fixed
+    point), so later rounds need not carry its edges. The per-market test is an
+    aggregate combined map-side, so a huge market costs one partial row per task.
+    """
+    active = state.groupBy(*keys).agg(F.bool_or("bid").alias("active")).where("active").select(*keys)
+    state.join(active, keys, "left_anti").write.mode("errorifexists").parquet(path)
+    return state.join(active, keys, "left_semi")
+
+
 def _run(
     spark: SparkSession,
     state: DataFrame,
@@ -309,15 +325,29 @@ def _run(
     max_rounds: int | None,
     record_start: bool,
     packed: bool = False,
+    retire_every: int = 16,
 ) -> tuple[int, bool]:
-    """Run rounds until no edge bids (or ``max_rounds``), then save state, bids and manifest."""
+    """Run rounds until no edge bids (or ``max_rounds``), then save state, bids and manifest.
+
+    Every ``retire_every`` rounds, finished markets leave the loop state, so the
+    rounds spent on the slowest markets scan only those markets' edges.
+    """
     k = start_round
     counts = [_bids_of(state, keys, k)] if record_start else []
+    finished = []
     while n_bids > 0 and (max_rounds is None or k - start_round < max_rounds):
+        if retire_every and k > start_round and (k - start_round) % retire_every == 0:
+            path = f"{state_dir}/finished/at={k:06d}"
+            state = _split_finished(state, keys, path)
+            finished.append(path)
         state, n_bids = _save_round(_round(state, keys, algorithm, packed), _round_path(state_dir, k + 1))
         k += 1
         counts.append(_bids_of(state, keys, k))
     converged = n_bids == 0
+    final = state
+    for path in finished:
+        final = final.unionByName(spark.read.schema(state.schema).parquet(path))
+    final.write.mode("errorifexists").parquet(_final_path(state_dir, k))
     if counts:
         bids = reduce(DataFrame.union, counts).groupBy(*keys, "round_no").agg(
             F.count("*").alias("proposals")
@@ -381,7 +411,7 @@ def resume(
     algorithm, keys, k = meta["algorithm"], list(meta["keys"]), int(meta["rounds"])
     if meta["converged"]:
         return MatchResult(spark, algorithm, keys, state_dir, k, True, roster)
-    state = spark.read.parquet(_round_path(state_dir, k))
+    state = spark.read.parquet(_final_path(state_dir, k))
     n_bids = state.where("bid").limit(1).count()
     packed = _fits_packing(state)
     rounds, converged = _run(spark, state, keys, algorithm, state_dir, k, n_bids, max_rounds, False, packed)
