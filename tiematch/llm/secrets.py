@@ -34,7 +34,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = {
     "auth", "credential", "credentials", "pass", "passphrase", "passwd", "password", "pin", "pwd", "secret", "token",
     "apikey", "privatekey", "accesskey", "signingkey", "encryptionkey", "masterkey", "clientkey",
-}
+}
 ABOUT = {"count", "expiry", "field", "file", "hint", "id", "length", "limit", "max", "min", "name", "path", "policy", "type", "url"}
 PLACEHOLDER = re.compile(r"(?i)change|example|placeholder|sample|dummy|your|redacted|none|null|true|false|[<{$*]|x{4}|\.{3}")
 

@@ -34,7 +34,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 
 # White space by the Unicode property, and the tokenizer's pieces.
-_S = r"\t-\r \x85\xa0  -     　"
+_S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 )
@@ -123,6 +123,8 @@ def counter(tokenizer_json: str) -> WordMemo:
     special = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
 
     def count(text: str) -> int:
+        if text.isascii() and text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):  # one piece
+            return transducer.count(text.encode())
         parts = special.split(text)
         pieces = (p for part in parts for p in PIECES.findall(part))
         return len(parts) - 1 + sum(transducer.count(p.encode()) for p in pieces)
