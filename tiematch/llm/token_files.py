@@ -18,6 +18,7 @@ neighbours in any order; an empty table gives files without documents.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -46,6 +47,16 @@ def id_type(tokenizer_json: str) -> np.dtype:
     return np.dtype("<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4")
 
 
+@functools.cache
+def encoder(tokenizer_json: str) -> WordMemo:
+    """Ids per word as bytes, kept for all tasks of a worker."""
+    tokenizer, kind = Tokenizer.from_str(tokenizer_json), id_type(tokenizer_json)
+    return WordMemo(
+        lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, kind).tobytes(),
+        special_strings(tokenizer_json),
+    )
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> np.dtype:
     """Encode ``doc_id`` and ``text`` into token files under ``folder``; returns the type of the ids."""
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -53,11 +64,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        memo = WordMemo(
-            lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, kind).tobytes(),
-            special_strings(shared.value),
-        )
+        memo = encoder(shared.value)
         index, end = [], 0
         for batch in batches:
             for i in range(0, batch.num_rows, 256):

@@ -12,8 +12,9 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 _WORD_GAP = re.compile(r" (?=\S)")
-_LIMIT = 1_000_000
+_LIMIT = 300_000
 _LONGEST = 64
+_LAST_LATIN = "\u024f"
 
 
 class _Spaces(Exception):
@@ -23,6 +24,9 @@ class _Spaces(Exception):
 class WordMemo(dict):
     """Maps a word to ``compute(" " + word)``; :meth:`parts` covers a whole text.
 
+    A word of letters with a comma or full stop is the sum of the two. When the memo
+    is full, it keeps the words that are met again while it fills once more.
+
     Texts with one of the tokenizer's special strings are computed in one go,
     because such a string also ends the white space before it.
     """
@@ -30,13 +34,22 @@ class WordMemo(dict):
     def __init__(self, compute: Callable[[str], Any], specials: Iterable[str]):
         super().__init__()
         self.compute, self.specials = compute, tuple(specials)
+        self.marks = {m: compute(m) for m in ",."}
+        self.old: dict[str, Any] = {}
 
     def __missing__(self, word: str) -> Any:
         if not word or word[0].isspace():
             raise _Spaces
-        value = self.compute(" " + word)
+        value = self.old.get(word)
+        if value is None:
+            letters = word[:-1]
+            if word[-1] in self.marks and letters.isalpha() and max(letters) <= _LAST_LATIN:
+                value = self[letters] + self.marks[word[-1]]
+            else:
+                value = self.compute(" " + word)
         if len(word) <= _LONGEST:
             if len(self) >= _LIMIT:
+                self.old = dict(self)
                 self.clear()
             self[word] = value
         return value
