@@ -32,7 +32,7 @@ PASSAGE = 64
 STEP = 32
 RANK = 64
 BLOCK = 2000
-MIN_COSINE = 0.5
+MIN_COSINE = 0.6
 SHARE = 0.8
 LOOSE_SHARE = 0.6
 ANSWER = 6
@@ -179,17 +179,27 @@ def _search(ids: DataFrame, items: list[tuple[int, list[int]]], space: np.ndarra
                 yield a + int(window) * STEP, int(item)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value[2]
+        weighted, _, items = shared.value
+        arrays = [np.array(passage) for _, passage in items]
+        known = np.zeros(len(weighted), bool)
         for batch in batches:
             values, offsets = _lists(batch)
             found = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets, offsets[1:]):
                 words, best = values[a:b], {}
+                at, near = -1, words[:0]
                 for start, i in candidates(words):
                     item_id, passage = items[i]
-                    share = leaked_share(passage, words[max(0, start - STEP) : start + 3 * STEP])
+                    if start != at:  # mark the words around this stretch
+                        known[near] = False
+                        at, near = start, words[max(0, start - STEP) : start + 3 * STEP]
+                        known[near] = True
+                    if known[arrays[i]].sum() < LOOSE_SHARE * len(passage):
+                        continue
+                    share = leaked_share(passage, near)
                     if share > best.get(item_id, 0):
                         best[item_id] = share
+                known[near] = False
                 found += [(doc_id, item_id, share) for item_id, share in best.items()]
             columns = zip(*found) if found else ([], [], [])
             types = (pa.int64(), pa.int64(), pa.float64())

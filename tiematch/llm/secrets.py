@@ -135,9 +135,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts by plain pattern, their digest, and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda s: s["kind"] != "literal")
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS[:3]
-    ]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    numbers = {k: F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in KINDS[:3]}
+    counts = [n.cast("bigint").alias(f"n_{k}") for k, n in numbers.items()]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )
