@@ -4,7 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from tiematch.operators.audit import verify_solution
+from tiematch.operators.solvers import KIRALY, solve
+from tiematch.plans import claims, customer_parts, instances
 from tiematch.plans.jobs import run_matching
+from tiematch.sources.generate import validate_gen_requests
 
 
 def test_generated_market_end_to_end(spark, scratch):
@@ -28,3 +32,40 @@ def test_market_folder_end_to_end(spark, scratch):
     assert sorted((x.proposer_id, x.acceptor_id) for x in r["pairs"].collect()) == [(1, 1), (2, 2), (3, 3)]
     assert r["quarantine"].where(F.col("reason") == "colon").count() == 1
     assert r["verdict"].first().verdict is True
+
+
+def test_written_instances_match_like_the_direct_route(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    pairs = instances.import_and_match_instances(spark, d, f"{scratch}/import")
+    sizes = {r.instance_id: r.matching_size for r in instances.match_benchmark_instances(spark, d).collect()}
+    found = {r.instance_id: r["count"] for r in pairs.groupBy("instance_id").count().collect()}
+    assert sizes and all(found.get(i, 0) == n for i, n in sizes.items())
+    folder = next(f for f in os.listdir(f"{scratch}/import/instances") if f.startswith("instance_id"))
+    assert run_matching(spark, in_dir=f"{scratch}/import/instances/{folder}")["pairs"].count() in found.values()
+
+
+def test_huge_header_is_a_wrong_line_count(spark, scratch):
+    # Made-up instance files: one declares more lines than a BIGINT can count twice over.
+    files = [("bad", "9223372036854775807\n1\n1"), ("good", "1\n1\n1")]
+    spark.createDataFrame(files, "path string, content string").write.parquet(f"{scratch}/instance_files.parquet")
+    got = {r.instance_id: r.reason for r in instances.instance_headers(spark, scratch).collect()}
+    assert got == {"bad": "line_count", "good": None}
+
+
+def test_huge_request_is_accepted(spark):
+    row = spark.sql(
+        "SELECT 1L request_id, 4000000000L n, 0.5D pi, 0.1D pt, 7L seed, true non_empty, timestamp'2026-01-01' requested_at"
+    )
+    assert validate_gen_requests(row).first().expected_entries == 8e18
+
+
+def test_claim_on_two_markets_gets_one_verdict(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    verdicts = claims.audit_claimed_matchings(spark, d)
+    assert verdicts.count() == verdicts.select("claim_id").distinct().count() > 0
+
+
+def test_customers_and_parts_are_matched_stably(spark, data_root):
+    edges = customer_parts.customer_part_edges(spark, os.path.join(data_root, "sf0.001")).cache()
+    verdict = verify_solution(solve(edges, KIRALY).pairs, edges).collect()
+    assert [v.verdict for v in verdict] == [True] and verdict[0].pairs > 0

@@ -1,6 +1,7 @@
 """Solvers against brute force on many random small markets, solved together in one run."""
 
 import itertools
+import os
 import random
 
 import pytest
@@ -108,15 +109,42 @@ def test_partitioning_does_not_change_results(spark):
     assert sorted(a.trace.collect()) == sorted(b.trace.collect())
 
 
-def test_packed_and_struct_orders_agree(spark, monkeypatch):
+def simulate(rows, kiraly):
+    """Plain rounds over one market: the pairs, and per round the bids, live edges and held edges."""
+    edges = [dict(zip(("p", "a", "pr", "pp", "ar", "ap"), r), held=False, struck=0, taken=False) for r in rows]
+    limit, trace = 2 if kiraly else 1, []
+    while True:
+        live = [e for e in edges if e["struck"] < limit]
+        for e in live:
+            same = [f for f in live if f["p"] == e["p"]]
+            e["unsure"] = kiraly and e["held"] and any(f["pr"] == e["pr"] and not f["taken"] for f in same)
+            order = (lambda f: (f["struck"], f["pr"], f["taken"], f["pp"])) if kiraly else (lambda f: f["pp"])
+            e["bid"] = not any(f["held"] for f in same) and e is min(same, key=order)
+        bids = sum(e["bid"] for e in live)
+        if not bids:
+            return {(e["p"], e["a"]) for e in live if e["held"]}, trace
+        trace.append((len(trace), bids, len(live), sum(e["held"] for e in live)))
+        for a in {e["a"] for e in live}:
+            mine = [e for e in live if e["a"] == a]
+            play = [e for e in mine if e["bid"] or e["held"]]
+            key = lambda e: (e["unsure"], e["ar"], -e["struck"], not e["held"], e["ap"]) if kiraly else (e["ar"], not e["held"], e["ap"])
+            best = min(play, key=key, default=None)
+            for e in play:
+                if e is not best and (not kiraly or e["taken"] and not e["unsure"]):
+                    e["struck"] += 1
+            for e in mine:
+                e["held"], e["taken"] = e is best, best is not None
+
+
+def test_pairs_and_counts_equal_plain_rounds(spark):
     rng = random.Random(21)
-    rows = [(m, *r) for m in range(1, 61) for r in random_market(rng, True)]
+    markets = {m: random_market(rng, True) for m in range(1, 61)}
+    rows = [(m, *r) for m, market in markets.items() for r in market]
     schema = "market_id bigint, proposer_id bigint, acceptor_id bigint, p_rank bigint, p_pos bigint, a_rank bigint, a_pos bigint"
-    edges = spark.createDataFrame(rows, schema)
     for algorithm in (SV.GALE_SHAPLEY, SV.KIRALY):
-        packed = SV.solve(edges, algorithm)
-        monkeypatch.setattr(SV, "PACK_LIMIT", 0)
-        plain = SV.solve(edges, algorithm)
-        monkeypatch.undo()
-        assert pairs_of(packed) == pairs_of(plain)
-        assert sorted(packed.trace.collect()) == sorted(plain.trace.collect())
+        result = SV.solve(spark.createDataFrame(rows, schema), algorithm)
+        want = {m: simulate(market, algorithm == SV.KIRALY) for m, market in markets.items() if market}
+        assert pairs_of(result) == {m: pairs for m, (pairs, _) in want.items() if pairs}
+        found = result.bids.select("market_id", "round_no", "proposals", "live_edges", "held_edges").collect()
+        assert sorted(map(tuple, found)) == sorted((m, *t) for m, (_, trace) in want.items() for t in trace)
+        assert not os.path.exists(f"{result.state_dir.removeprefix('file:')}/rounds/round=000000")

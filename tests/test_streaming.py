@@ -63,3 +63,10 @@ def test_stream_instances_each_file_once(spark, data_root, scratch):
     want = canon(I.read_instances(spark.read.parquet(f"{d}/instance_files.parquet")).collect())
     assert canon(got.collect()) == want
     assert canon(again.collect()) == want
+
+
+def test_stream_reads_tables_of_many_part_files(spark, data_root, scratch):
+    src = spark.read.parquet(os.path.join(data_root, "sf0.001", "instance_files.parquet"))
+    src.repartition(3).write.parquet(f"{scratch}/instance_files.parquet")
+    got = J.stream_instance_files(spark, scratch)
+    assert canon(got.collect()) == canon(I.read_instances(src).collect()) != []

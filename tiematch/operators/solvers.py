@@ -9,7 +9,7 @@ steps, and nothing is solved on the driver or inside one task.
 One round, for either algorithm:
 
 1. *Acceptors choose.* Among each acceptor's bidding or held edges the best one
-   by the algorithm's order wins. This is a ``groupBy`` with ``min(struct)``,
+   by the algorithm's order wins. This is a ``groupBy`` with plain minima,
    which combines map-side, so an acceptor that draws a third of all bids still
    sends one partial row per task; the winner is joined back on the acceptor key
    (broadcast when Spark's size check allows, else a skew-split sort-merge join).
@@ -19,8 +19,8 @@ One round, for either algorithm:
    proposer's list is bounded by its length, so these windows do not skew.
 4. The new state is written as Parquet under the session's checkpoint folder and
    read back. That cuts lineage (a lost executor costs one round, not the whole
-   solve), gives the next round true statistics, keeps every round's bids for the
-   trace, and lets a later job resume from the last round.
+   solve), gives the next round true statistics, and lets a later job resume from
+   the last round. Earlier rounds are removed once their bids are counted.
 
 Gale-Shapley: an edge bids when its proposer holds nothing, it is not struck,
 and it is the proposer's first such edge by ``p_pos``. The acceptor keeps the
@@ -42,7 +42,6 @@ Every ordering is total, so results do not depend on partitioning or input order
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -50,7 +49,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiematch.session import new_work_dir
+from tiematch.session import new_work_dir, remove_folder
 
 GALE_SHAPLEY = "gale_shapley"
 KIRALY = "kiraly"
@@ -73,44 +72,36 @@ def _initial_state(edges: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-# Ranks and positions below this bound let an order be packed into one BIGINT,
-# which Spark aggregates with a hash aggregate instead of sorting structs.
-PACK_LIMIT = 1 << 30
-_POS_MASK = PACK_LIMIT - 1
-
-
-def _winner_pos(algorithm: str, packed: bool) -> str:
-    """Aggregate giving the ``a_pos`` of an acceptor's best in-play edge.
+def _winner_sql(view: str, k: str, algorithm: str) -> str:
+    """Per acceptor, the ``a_pos`` of its best edge in play, as ``win_pos``.
 
     Gale-Shapley prefers (a_rank, held first, a_pos); Kiraly prefers (certain
-    first, a_rank, later pass first, held first, a_pos). Packed, the same order
-    is one BIGINT whose low bits are a_pos.
+    first, a_rank, later pass first, held first, a_pos). Edges in play fall into
+    three kinds: the held edge, and the bids of either pass. Rank never falls as
+    position rises, so the minima of both belong to the kind's best edge; they are
+    plain numbers, which a hash aggregate combines before the shuffle. Only the
+    three best edges are then compared.
     """
-    if not packed:
-        if algorithm == GALE_SHAPLEY:
-            return "min(struct(a_rank, NOT held, a_pos)).a_pos"
-        return "min(struct(uncertain, a_rank, -struck, NOT held, a_pos)).a_pos"
-    if algorithm == GALE_SHAPLEY:
-        key = "shiftleft(a_rank, 31) | shiftleft(CAST(NOT held AS BIGINT), 30) | a_pos"
-    else:
-        key = (
-            "shiftleft(CAST(uncertain AS BIGINT), 62) | shiftleft(a_rank, 32)"
-            " | shiftleft(CAST(1 - struck AS BIGINT), 31) | shiftleft(CAST(NOT held AS BIGINT), 30) | a_pos"
-        )
-    return f"min({key}) & {_POS_MASK}"
+    kinds = {"held": "held", "first": "bid AND struck = 0", "second": "bid AND struck = 1"}
+    minima = ", ".join(
+        f"min(CASE WHEN {test} THEN {c} END) AS {kind}_{c}" for kind, test in kinds.items() for c in ("a_rank", "a_pos")
+    )
+    kiraly = algorithm == KIRALY
 
+    def best(kind: str, uncertain: str, later: str) -> str:
+        order = f"{uncertain} AS u, {kind}_a_rank AS r, {later} AS s" if kiraly else f"{kind}_a_rank AS r"
+        return f"IF({kind}_a_pos IS NULL, NULL, struct({order}, {kind != 'held'} AS n, {kind}_a_pos AS p))"
 
-def _proposer_order(packed: bool) -> str:
-    """Kiraly's bid order over a proposer's edges: (struck, p_rank, taken, p_pos)."""
-    if not packed:
-        return "struct(struck, p_rank, taken, p_pos)"
-    return (
-        "shiftleft(CAST(struck AS BIGINT), 61) | shiftleft(p_rank, 31)"
-        " | shiftleft(CAST(taken AS BIGINT), 30) | p_pos"
-    )
+    held, first, second = best("held", "unsure", "-passes"), best("first", "false", "0"), best("second", "false", "-1")
+    return f"""
+      SELECT {k}, acceptor_id, least({held}, {first}, {second}).p AS win_pos
+      FROM (
+        SELECT {k}, acceptor_id, {minima}, max(held AND uncertain) AS unsure, max(IF(held, struck, 0)) AS passes
+        FROM {view} WHERE bid OR held GROUP BY {k}, acceptor_id
+      )"""
 
 
-def _round_sql(view: str, keys: list[str], algorithm: str, packed: bool = False) -> str:
+def _round_sql(view: str, keys: list[str], algorithm: str) -> str:
     """One full round (acceptors choose, then proposers pick their next bid) as one query.
 
     Written as a single statement so that each round is analysed once.
@@ -118,7 +109,6 @@ def _round_sql(view: str, keys: list[str], algorithm: str, packed: bool = False)
     k = ", ".join(keys)
     kk = " AND ".join(f"s.{c} <=> w.{c}" for c in keys)
     ks = ", ".join(f"s.{c}" for c in keys)
-    winner = _winner_pos(algorithm, packed)
     if algorithm == GALE_SHAPLEY:
         strike = "in_play AND NOT win"
         limit = 1
@@ -132,17 +122,14 @@ def _round_sql(view: str, keys: list[str], algorithm: str, packed: bool = False)
         SELECT {ks}, s.proposer_id, s.acceptor_id, s.p_rank, s.p_pos, s.a_rank, s.a_pos,
                s.struck, s.taken, s.uncertain, w.win_pos, (s.bid OR s.held) AS in_play,
                coalesce((s.bid OR s.held) AND s.a_pos = w.win_pos, false) AS win
-        FROM {view} s LEFT JOIN (
-          SELECT {k}, acceptor_id, {winner} AS win_pos
-          FROM {view} WHERE bid OR held GROUP BY {k}, acceptor_id
-        ) w ON {kk} AND s.acceptor_id = w.acceptor_id
+        FROM {view} s LEFT JOIN ({_winner_sql(view, k, algorithm)}) w ON {kk} AND s.acceptor_id = w.acceptor_id
       )"""
     return f"""
-    SELECT * FROM ({_propose_sql(f"({accepted}) a WHERE struck < {limit}", keys, algorithm, packed)})
+    SELECT * FROM ({_propose_sql(f"({accepted}) a WHERE struck < {limit}", keys, algorithm)})
     """
 
 
-def _propose_sql(source: str, keys: list[str], algorithm: str, packed: bool = False) -> str:
+def _propose_sql(source: str, keys: list[str], algorithm: str) -> str:
     """Add ``uncertain`` and ``bid`` for the coming round to a state without them."""
     k = ", ".join(keys)
     prop = f"PARTITION BY {k}, proposer_id"
@@ -152,37 +139,23 @@ def _propose_sql(source: str, keys: list[str], algorithm: str, packed: bool = Fa
         SELECT {cols}, false AS uncertain,
                NOT bool_or(held) OVER ({prop}) AND p_pos = min(p_pos) OVER ({prop}) AS bid
         FROM {source}"""
-    order = _proposer_order(packed)
+    order = "ORDER BY struck, p_rank, taken, p_pos"
     return f"""
         SELECT {cols},
                held AND bool_or(NOT taken) OVER ({prop}, p_rank) AS uncertain,
                NOT bool_or(held) OVER ({prop}) AND struck < 2
-                 AND {order} = min({order}) OVER ({prop}) AS bid
+                 AND row_number() OVER ({prop} {order}) = 1 AS bid
         FROM {source}"""
 
 
-def _propose(state: DataFrame, keys: list[str], algorithm: str, packed: bool = False) -> DataFrame:
+def _propose(state: DataFrame, keys: list[str], algorithm: str) -> DataFrame:
     """Add ``bid`` (and ``uncertain``) for the coming round from the state at its start."""
-    view = _temp_view(state)
-    return state.sparkSession.sql(_propose_sql(view, keys, algorithm, packed))
+    return state.sparkSession.sql(_propose_sql("{state}", keys, algorithm), state=state)
 
 
-def _round(state: DataFrame, keys: list[str], algorithm: str, packed: bool = False) -> DataFrame:
+def _round(state: DataFrame, keys: list[str], algorithm: str) -> DataFrame:
     """The state after one round, with the next round's bids marked."""
-    view = _temp_view(state)
-    return state.sparkSession.sql(_round_sql(view, keys, algorithm, packed))
-
-
-def _fits_packing(state: DataFrame) -> bool:
-    """True when every rank and position is below PACK_LIMIT (checked once per solve)."""
-    m = state.agg(F.max(F.greatest("p_pos", "a_pos", "p_rank", "a_rank")).alias("m")).first()["m"]
-    return m is None or m < PACK_LIMIT
-
-
-def _temp_view(df: DataFrame) -> str:
-    name = f"tiematch_state_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(name)
-    return name
+    return state.sparkSession.sql(_round_sql("{state}", keys, algorithm), state=state)
 
 
 # ---------------------------------------------------------------------------
@@ -238,8 +211,8 @@ class MatchResult:
 
     @property
     def bids(self) -> DataFrame:
-        """Bids per market and round: keys..., round_no, proposals (rounds with bids only),
-        including the bids pending in the final state."""
+        """Bids per market and round: keys..., round_no, proposals, live_edges, held_edges
+        (rounds with bids only), including the bids pending in the final state."""
         return self.spark.read.parquet(f"{self.state_dir}/bids")
 
     @property
@@ -257,6 +230,18 @@ class MatchResult:
             F.coalesce(F.lead("proposals").over(nxt), F.lit(0)).cast("bigint").alias("active_free_proposers"),
         ).where(F.col("round_no") < self.rounds)
 
+    @property
+    def profile(self) -> DataFrame:
+        """Per market and round with a bid: round_no, live_edges and held_share at its start.
+
+        ``live_edges`` can still bid or be held; ``held_share`` is the part of all the
+        market's edges that is held.
+        """
+        every = F.max("live_edges").over(Window.partitionBy(*self.keys))  # all edges are live in round 0
+        return self.bids.select(
+            *self.keys, "round_no", "live_edges", (F.col("held_edges") / every).alias("held_share")
+        ).where(F.col("round_no") < self.rounds)
+
     @property
     def market_rounds(self) -> DataFrame:
         """Rounds with at least one bid, per market."""
@@ -284,8 +269,13 @@ def _save_round(state: DataFrame, path: str) -> tuple[DataFrame, int]:
     return state.sparkSession.read.schema(state.schema).parquet(path), n
 
 
-def _bids_of(saved: DataFrame, keys: list[str], k: int) -> DataFrame:
-    return saved.where("bid").select(*keys, F.lit(k).cast("bigint").alias("round_no"))
+def _save_counts(states: dict[int, DataFrame], keys: list[str], state_dir: str) -> None:
+    """Write each market's bids, live and held edges at the start of the given rounds."""
+    rounds = [s.select(*keys, "bid", "held", F.lit(k).cast("bigint").alias("round_no")) for k, s in states.items()]
+    if rounds:
+        reduce(DataFrame.union, rounds).groupBy(*keys, "round_no").agg(
+            F.count_if("bid").alias("proposals"), F.count("*").alias("live_edges"), F.count_if("held").alias("held_edges")
+        ).where("proposals > 0").write.mode("errorifexists").parquet(f"{state_dir}/bids/from={min(states):06d}")
 
 
 def _save_meta(spark: SparkSession, state_dir: str, meta: dict) -> None:
@@ -323,43 +313,41 @@ def _run(
     start_round: int,
     n_bids: int,
     max_rounds: int | None,
-    record_start: bool,
-    packed: bool = False,
+    resumed: bool,
     retire_every: int = 16,
 ) -> tuple[int, bool]:
-    """Run rounds until no edge bids (or ``max_rounds``), then save state, bids and manifest.
+    """Run rounds until no edge bids (or ``max_rounds``), then save state, counts and manifest.
 
-    Every ``retire_every`` rounds, finished markets leave the loop state, so the
-    rounds spent on the slowest markets scan only those markets' edges.
+    Every ``retire_every`` rounds (and when a solve is resumed), finished markets leave
+    the loop state, so the rounds spent on the slowest markets scan only those
+    markets' edges; the rounds' counts are saved, and the states behind them removed.
     """
     k = start_round
-    counts = [_bids_of(state, keys, k)] if record_start else []
+    uncounted = {} if resumed else {k: state}
+    own = [] if resumed else [_round_path(state_dir, k)]
     finished = []
     while n_bids > 0 and (max_rounds is None or k - start_round < max_rounds):
-        if retire_every and k > start_round and (k - start_round) % retire_every == 0:
+        if (k - start_round) % retire_every == 0 and (resumed or k > start_round):
+            _save_counts(uncounted, keys, state_dir)
+            uncounted = {}
+            while len(own) > 1:
+                remove_folder(spark, own.pop(0))
             path = f"{state_dir}/finished/at={k:06d}"
             state = _split_finished(state, keys, path)
             finished.append(path)
-        state, n_bids = _save_round(_round(state, keys, algorithm, packed), _round_path(state_dir, k + 1))
         k += 1
-        counts.append(_bids_of(state, keys, k))
-    converged = n_bids == 0
+        state, n_bids = _save_round(_round(state, keys, algorithm), _round_path(state_dir, k))
+        own.append(_round_path(state_dir, k))
+        uncounted[k] = state
+    _save_counts(uncounted, keys, state_dir)
     final = state
     for path in finished:
         final = final.unionByName(spark.read.schema(state.schema).parquet(path))
     final.write.mode("errorifexists").parquet(_final_path(state_dir, k))
-    if counts:
-        bids = reduce(DataFrame.union, counts).groupBy(*keys, "round_no").agg(
-            F.count("*").alias("proposals")
-        )
-        bids.coalesce(1).write.mode("errorifexists").parquet(
-            f"{state_dir}/bids/from={start_round:06d}"
-        )
-    _save_meta(
-        spark,
-        state_dir,
-        {"algorithm": algorithm, "keys": keys, "rounds": k, "converged": converged},
-    )
+    converged = n_bids == 0
+    _save_meta(spark, state_dir, {"algorithm": algorithm, "keys": keys, "rounds": k, "converged": converged})
+    for path in own + finished:
+        remove_folder(spark, path)
     return k, converged
 
 
@@ -391,9 +379,8 @@ def solve(
     init = _initial_state(edges, keys)
     if num_partitions:
         init = init.repartition(num_partitions, *keys, "proposer_id")
-    packed = _fits_packing(edges)
-    state, n_bids = _save_round(_propose(init, keys, algorithm, packed), _round_path(state_dir, 0))
-    rounds, converged = _run(spark, state, keys, algorithm, state_dir, 0, n_bids, max_rounds, True, packed)
+    state, n_bids = _save_round(_propose(init, keys, algorithm), _round_path(state_dir, 0))
+    rounds, converged = _run(spark, state, keys, algorithm, state_dir, 0, n_bids, max_rounds, False)
     return MatchResult(spark, algorithm, keys, state_dir, rounds, converged, roster)
 
 
@@ -413,8 +400,7 @@ def resume(
         return MatchResult(spark, algorithm, keys, state_dir, k, True, roster)
     state = spark.read.parquet(_final_path(state_dir, k))
     n_bids = state.where("bid").limit(1).count()
-    packed = _fits_packing(state)
-    rounds, converged = _run(spark, state, keys, algorithm, state_dir, k, n_bids, max_rounds, False, packed)
+    rounds, converged = _run(spark, state, keys, algorithm, state_dir, k, n_bids, max_rounds, True)
     return MatchResult(spark, algorithm, keys, state_dir, rounds, converged, roster)
 
 

@@ -43,12 +43,12 @@ def blocking_rows(claims: DataFrame, entries: DataFrame) -> DataFrame:
 
 def invalid_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason each claimed matching is invalid, one row per pair and reason."""
-    return invalid_rows(load(spark, data_dir), LF.parsed(spark, data_dir))
+    return invalid_rows(C.one_market(load(spark, data_dir)), LF.parsed(spark, data_dir))
 
 
 def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocking pairs of each claimed matching."""
-    return blocking_rows(load(spark, data_dir), LF.parsed(spark, data_dir))
+    return blocking_rows(C.one_market(load(spark, data_dir)), LF.parsed(spark, data_dir))
 
 
 def double_booked_acceptors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,7 @@ def claim_partner_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_claims(claims: DataFrame, entries: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Verdict per claim; with ``out_dir`` also writes the invalid rows and blocking pairs."""
+    claims = C.one_market(claims)
     inv = invalid_rows(claims, entries)
     blk = blocking_rows(claims, entries)
     if out_dir:

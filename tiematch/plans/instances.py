@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tiematch.operators import prefs as P
 from tiematch.operators import solvers as SV
 from tiematch.operators.audit import verify_solution
-from tiematch.session import read_table
+from tiematch.plans.list_files import run_list_files
+from tiematch.session import new_work_dir, read_table
 from tiematch.sources import instances as I
 from tiematch.sources.writers import write_matching
 
@@ -54,13 +55,14 @@ def instance_list_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_benchmark_instances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each instance as men.list, women.list and config.txt lines; written per instance with ``out_dir``."""
+    """Each instance as men.list, women.list and config.txt lines; written per instance with ``out_dir``,
+    which must not exist yet; rejected instances go to ``<out_dir>-rejected``."""
     files = load(spark, data_dir)
     conv = I.convert_instances(files)
     if out_dir:
-        I.write_converted(conv, f"{out_dir}/instances")
+        I.write_converted(conv, out_dir)
         judged = I.judge_instances(files).where(~F.col("format_ok"))
-        judged.select("instance_id", "reason").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+        judged.select("instance_id", "reason").write.mode("errorifexists").parquet(f"{out_dir}-rejected")
     return conv
 
 
@@ -85,10 +87,23 @@ def match_benchmark_instances(spark: SparkSession, data_dir: str, out_dir: str |
             F.coalesce(F.col("edges"), F.lit(0)).cast("bigint").alias("edges"),
             F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("matching_size"),
             F.coalesce(F.col("rounds"), F.lit(0)).cast("bigint").alias("rounds"),
-            F.coalesce(F.col("verdict"), F.lit(True)).alias("verified"),
+            F.coalesce(F.col("verdict"), F.lit(False)).alias("verified"),
         )
     )
     if out_dir:
         write_matching(res.pairs, f"{out_dir}/pairs", KEYS)
         I.rejected_instances(files).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return out
+
+
+def import_and_match_instances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of every instance, matched from its written list files as any list-file market.
+
+    Writes the list files, rejected instances, rejected lines, verdicts (with size
+    and rounds) and pairs under ``out_dir``, by default a fresh work folder. A malformed
+    line takes only its owner out.
+    """
+    out_dir = out_dir or new_work_dir(spark, "import-instances")
+    convert_benchmark_instances(spark, data_dir, f"{out_dir}/instances")
+    result = run_list_files(spark, I.read_converted(spark, f"{out_dir}/instances"), out_dir=f"{out_dir}/matching")
+    return result["pairs"].withColumnRenamed("market_id", "instance_id")

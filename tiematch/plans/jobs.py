@@ -9,6 +9,7 @@ given.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,16 @@ from tiematch.sources.list_files import read_list_files
 
 
 def read_market_folder(spark: SparkSession, folder: str, market_id: int = 1) -> DataFrame:
-    """Read ``<folder>/men.list`` and ``<folder>/women.list`` as one market of ``list_lines``."""
-    df = spark.read.schema("value STRING").text([f"{folder}/men.list", f"{folder}/women.list"])
-    name = F.col("_metadata.file_name")
-    return df.select(
+    """Read the ``men.list`` and ``women.list`` of a folder as one market of ``list_lines``.
+
+    Each may be a file or a folder of part files, also named ``file=men.list`` as the
+    instance converter writes it.
+    """
+    df = spark.read.schema("value STRING").option("recursiveFileLookup", True).text(folder)
+    side = F.regexp_extract("_metadata.file_path", r"/(?:file(?:=|%3D))?(men|women)\.list(?:/[^/]*)?$", 1)
+    return df.select("value", side.alias("side"), "_metadata").where("side <> ''").select(
         F.lit(market_id).cast("bigint").alias("market_id"),
-        F.when(name == "men.list", F.lit("men")).otherwise(F.lit("women")).alias("side"),
+        "side",
         (F.monotonically_increasing_id() + 1).alias("line_no"),
         F.col("value").alias("line"),
     )
@@ -44,7 +49,8 @@ def run_matching(
 ) -> dict:
     """Match list files from ``in_dir`` (``layout`` 'folder': men.list and women.list;
     'partitioned': market_id=/side= folders), or a generated market of ``n`` a side
-    with drop chance ``pi`` and tie chance ``pt`` when ``in_dir`` is None.
+    with drop chance ``pi`` and tie chance ``pt`` when ``in_dir`` is None. Without a
+    ``seed``, every call draws another market.
 
     Returns a dict with ``pairs``, ``verdict`` (per market: pairs, defects,
     blocking pairs, verdict, rounds) and ``solve_seconds``.
@@ -57,7 +63,7 @@ def run_matching(
         F.lit(n).cast("bigint").alias("n"),
         F.lit(pi).cast("double").alias("pi"),
         F.lit(pt).cast("double").alias("pt"),
-        F.lit(seed).cast("bigint").alias("seed"),
+        F.lit(random.getrandbits(31) if seed is None else seed).cast("bigint").alias("seed"),
         F.lit(True).alias("non_empty"),
         F.lit(dt.datetime.now(dt.timezone.utc)).alias("requested_at"),
     )

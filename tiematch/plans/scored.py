@@ -173,6 +173,11 @@ def kiraly_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return solve_scored(spark, data_dir, SV.KIRALY).trace
 
 
+def solver_round_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and round of Kiraly's solver: the edges still live and the share of edges held."""
+    return solve_scored(spark, data_dir, SV.KIRALY).profile
+
+
 def matching_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster sizes, matched proposers and the matched share per market (Kiraly)."""
     scores = load(spark, data_dir)

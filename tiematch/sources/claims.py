@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 CLAIM_PAIR = ["claim_id", "market_id", "proposer_id", "acceptor_id"]
 
 
+def one_market(claims: DataFrame) -> DataFrame:
+    """Claims with one market each: that of the claim's earliest row (the smallest id at equal times).
+
+    A claim is one matching, so rows that name another market are judged in this one.
+    """
+    first = claims.groupBy("claim_id").agg(F.min(F.struct("submitted_at", "market_id"))["market_id"].alias("market_id"))
+    return claims.drop("market_id").join(first, "claim_id")
+
+
 def proposer_view(claims: DataFrame) -> DataFrame:
     """Distinct proposer-view rows (NULL acceptors included)."""
     return claims.where(F.col("view") == "proposer").select(*CLAIM_PAIR).distinct()

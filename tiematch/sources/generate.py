@@ -63,7 +63,7 @@ def validate_gen_requests(requests: DataFrame) -> DataFrame:
         "eff_pt",
         "eff_non_empty",
         "has_seed",
-        F.when(F.col("reason").isNull(), F.col("n") * F.col("n") * (1 - F.col("pi")))
+        F.when(F.col("reason").isNull(), F.col("n").cast("double") * F.col("n") * (1 - F.col("pi")))
         .cast("double")
         .alias("expected_entries"),
         "n",

@@ -11,7 +11,7 @@ files; one huge market is better supplied in the list-file layout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiematch.functions.text import WS_CLASS, digits_value, split_tokens, token_is_valid
@@ -55,7 +55,7 @@ def judge_instances(files: DataFrame, path_col: str = "path", content_col: str =
     bad_line = F.exists("body", lambda x: ~F.coalesce(_line_ok(x), F.lit(False)))
     reason = (
         F.when(F.col("n").isNull(), F.lit("header"))
-        .when(F.col("body_lines") != 2 * F.col("n"), F.lit("line_count"))
+        .when(F.expr("body_lines % 2 <> 0 OR body_lines div 2 <> n"), F.lit("line_count"))
         .when(bad_line, F.lit("bad_line"))
     )
     j = j.withColumn("reason", reason)
@@ -115,6 +115,17 @@ def convert_instances(files: DataFrame) -> DataFrame:
     return cfg.unionByName(body)
 
 
+def read_converted(spark: SparkSession, folder: str) -> DataFrame:
+    """List lines of a folder written by :func:`write_converted`, each instance as one market."""
+    lines = spark.read.schema("value STRING, instance_id STRING, file STRING").text(folder)
+    return lines.where(F.col("file") != "config.txt").select(
+        F.col("instance_id").alias("market_id"),
+        F.regexp_extract("file", "^[a-z]+", 0).alias("side"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def write_converted(converted: DataFrame, out_dir: str) -> None:
     """Write converted files as ``<out>/instance_id=<path>/file=<name>/part-*.txt``, one
     text file per instance and file with lines in order. Refuses an existing ``out_dir``."""

@@ -60,7 +60,9 @@ def judge_lines(list_lines: DataFrame) -> DataFrame:
     )
     lines = lines.withColumn("reason", shape)
     # An owner on two or more distinct well-formed lines of one file loses all of them.
-    same_owner = Window.partitionBy(*LIST_KEYS)
+    # Lines without an owner are kept apart by number, so that they don't meet in one task.
+    alone = F.when(F.col("owner_id").isNull(), F.col("line_no"))
+    same_owner = Window.partitionBy(*LIST_KEYS, alone)
     ok_line = F.when(F.col("reason").isNull(), F.col("line_no"))
     repeated = F.min(ok_line).over(same_owner) != F.max(ok_line).over(same_owner)
     lines = lines.withColumn(
@@ -69,7 +71,7 @@ def judge_lines(list_lines: DataFrame) -> DataFrame:
             F.col("reason")
         ),
     )
-    copies = Window.partitionBy(*LIST_KEYS, "line_no").orderBy("line")
+    copies = Window.partitionBy(*LIST_KEYS, alone, "line_no").orderBy("line")
     lines = lines.withColumn("copy_no", F.row_number().over(copies))
     return lines.drop("n_colon")
 

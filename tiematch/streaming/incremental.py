@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,5 +150,7 @@ class AppendPerBatch:
         """All rows written so far for ``name`` (empty with ``schema`` before the first batch)."""
         try:
             return spark.read.schema(schema).parquet(f"{self.root}/{name}").drop("batch")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema)

@@ -36,13 +36,13 @@ VERDICT_COLS = ["claim_id", "market_id", "pairs", "invalid", "blocking", "valid"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema=None, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table (``<folder>/<table>.parquet`` or files in a folder)."""
+    """Stream the Parquet files of one table: files or folders named ``<folder>/<table>*.parquet``."""
     if schema is None:
         schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(f"{folder}/{table}*.parquet")
 
 
 def pref_lines_job(root: str) -> IncrementalTable:
