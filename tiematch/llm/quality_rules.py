@@ -87,7 +87,8 @@ def host_verdicts(metrics: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """``carry`` columns, rule metrics and ``kept`` for every document."""
     metrics = save(rule_metrics(docs, carry), "quality-rules")
-    hosts = host_verdicts(metrics).select(F.col("source").alias("_host"), "host_ok")
+    # Saved, so that Spark knows how small the verdicts are when it plans the join.
+    hosts = save(host_verdicts(metrics).select(F.col("source").alias("_host"), "host_ok"), "host-verdicts")
     judged = metrics.join(hosts, F.col("source").eqNullSafe(F.col("_host")), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("host_ok")).drop("_host", "host_ok")
 

@@ -24,7 +24,8 @@ class _Spaces(Exception):
 class WordMemo(dict):
     """Maps a word to ``compute(" " + word)``; :meth:`parts` covers a whole text.
 
-    A word of letters with a comma or full stop is the sum of the two. When the memo
+    Line breaks inside a word, and commas and full stops after letters, are tokens of
+    their own, so such a word is the sum of its parts. When the memo
     is full, it keeps the words that are met again while it fills once more.
 
     Texts with one of the tokenizer's special strings are computed in one go,
@@ -34,7 +35,8 @@ class WordMemo(dict):
     def __init__(self, compute: Callable[[str], Any], specials: Iterable[str]):
         super().__init__()
         self.compute, self.specials = compute, tuple(specials)
-        self.marks = {m: compute(m) for m in ",."}
+        self.marks = {m: compute(m) for m in ",.\n"}
+        self.starts: dict[str, Any] = {}
         self.old: dict[str, Any] = {}
 
     def __missing__(self, word: str) -> Any:
@@ -42,11 +44,7 @@ class WordMemo(dict):
             raise _Spaces
         value = self.old.get(word)
         if value is None:
-            letters = word[:-1]
-            if word[-1] in self.marks and letters.isalpha() and max(letters) <= _LAST_LATIN:
-                value = self[letters] + self.marks[word[-1]]
-            else:
-                value = self.compute(" " + word)
+            value = self._joined(word, self.__getitem__) or self.compute(" " + word)
         if len(word) <= _LONGEST:
             if len(self) >= _LIMIT:
                 self.old = dict(self)
@@ -54,6 +52,28 @@ class WordMemo(dict):
             self[word] = value
         return value
 
+    def _joined(self, word: str, head: Callable[[str], Any]) -> Any:
+        """The sum over a short word's parts, where it has a line break inside or a mark at its end."""
+        if len(word) > _LONGEST:
+            return None
+        line, end, rest = word.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return head(line) + self.marks[end] + self._start(rest)
+        letters = word[:-1]
+        if word[-1] in ",." and letters.isalpha() and max(letters) <= _LAST_LATIN:
+            return head(letters) + self.marks[word[-1]]
+        return None
+
+    def _start(self, word: str) -> Any:
+        """Like an item, for a word that starts a line."""
+        value = self.starts.get(word)
+        if value is None:
+            value = self._joined(word, self._start) or self.compute(word)
+            if len(self.starts) >= _LIMIT // 3:
+                self.starts.clear()
+            self.starts[word] = value
+        return value
+
     def parts(self, text: str) -> list:
         if any(s in text for s in self.specials):
             return [self.compute(text)]
