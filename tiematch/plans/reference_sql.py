@@ -142,8 +142,14 @@ FROM pp
 LEFT JOIN parsed m ON m.side = 'men' AND m.market_id = pp.market_id AND m.owner_id = pp.proposer_id AND m.candidate_id = pp.acceptor_id
 LEFT JOIN parsed w ON w.side = 'women' AND w.market_id = pp.market_id AND w.owner_id = pp.acceptor_id AND w.candidate_id = pp.proposer_id"""
 
+# A claim is judged in one market, that of its earliest row.
+_ONE_MARKET_CTE = """
+claim_rows AS (SELECT claim_id, view, proposer_id, acceptor_id,
+  first_value(market_id) OVER (PARTITION BY claim_id ORDER BY submitted_at, market_id) AS market_id FROM claimed_pairs)"""
+_AUDIT_CTES = f"{_ONE_MARKET_CTE}, {_CLAIM_CTES.replace('claimed_pairs', 'claim_rows')}"
+
 _INVALID_CTE = """
-av AS (SELECT DISTINCT claim_id, market_id, proposer_id, acceptor_id FROM claimed_pairs
+av AS (SELECT DISTINCT claim_id, market_id, proposer_id, acceptor_id FROM claim_rows
        WHERE view = 'acceptor' AND acceptor_id IS NOT NULL),
 inv AS (
   SELECT claim_id, market_id, proposer_id, acceptor_id, 'proposer_unlisted' AS reason FROM pp
@@ -163,7 +169,7 @@ inv AS (
   SELECT claim_id, market_id, proposer_id, acceptor_id, 'acceptor_view_only' FROM (SELECT * FROM av EXCEPT SELECT * FROM pp)
 )"""
 
-INVALID_PAIRS_SQL = f"WITH {_LIST_LINE_CTES}, {_CLAIM_CTES}, {_INVALID_CTE} SELECT * FROM inv"
+INVALID_PAIRS_SQL = f"WITH {_LIST_LINE_CTES}, {_AUDIT_CTES}, {_INVALID_CTE} SELECT * FROM inv"
 
 _BLOCKING_CTE = """
 ph AS (SELECT pp.claim_id, pp.proposer_id, min(m.rank) AS p_held FROM pp JOIN parsed m
@@ -183,10 +189,10 @@ blk AS (
                     AND pp.acceptor_id = e.acceptor_id)
 )"""
 
-BLOCKING_PAIRS_SQL = f"WITH {_LIST_LINE_CTES}, {_LIST_EDGES_CTE}, {_CLAIM_CTES}, {_BLOCKING_CTE} SELECT * FROM blk"
+BLOCKING_PAIRS_SQL = f"WITH {_LIST_LINE_CTES}, {_LIST_EDGES_CTE}, {_AUDIT_CTES}, {_BLOCKING_CTE} SELECT * FROM blk"
 
-AUDIT_CLAIMED_MATCHINGS_SQL = f"""WITH {_LIST_LINE_CTES}, {_LIST_EDGES_CTE}, {_CLAIM_CTES}, {_INVALID_CTE}, {_BLOCKING_CTE},
-allc AS (SELECT DISTINCT claim_id, market_id FROM claimed_pairs),
+AUDIT_CLAIMED_MATCHINGS_SQL = f"""WITH {_LIST_LINE_CTES}, {_LIST_EDGES_CTE}, {_AUDIT_CTES}, {_INVALID_CTE}, {_BLOCKING_CTE},
+allc AS (SELECT DISTINCT claim_id, market_id FROM claim_rows),
 np AS (SELECT claim_id, count(*) AS n FROM pp GROUP BY ALL),
 ni AS (SELECT claim_id, count(*) AS n FROM inv GROUP BY ALL),
 nb AS (SELECT claim_id, count(*) AS n FROM blk GROUP BY ALL)
