@@ -1,7 +1,11 @@
 """Prepare a corpus for training: filter, deduplicate, decontaminate, mix and encode it.
 
 ``STAGES`` lists the stages in order. Each takes the documents that the stage before
-kept and the folder of the other tables; all but the last return documents.
+kept and the folder of the other tables; all but the last return documents, with all
+columns that came in, whatever their names.
+
+Rows with the same ``doc_id`` are one document from the second stage on; rows without one
+leave there, as nothing could refer to them. NULL and empty texts fail the quality rules.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ from tiematch.session import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, from sources that do."""
-    return quality_rules.judge(docs, docs.columns).where("kept").select(*docs.columns)
+    rows = docs.select("source", "text", F.struct("*").alias("document"))
+    return quality_rules.judge(rows, ["document"]).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each near-duplicate group."""
     firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Whole documents in the target shares of their sources, as often as the mix takes them."""
     sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     taken = mixing.mix(sized, whole_documents=True).where("taken > 0")
-    times = taken.select("doc_id", F.expr("sequence(1, taken div size)").alias("_times"))
-    return docs.join(times, "doc_id").withColumn("_time", F.explode("_times")).select(*docs.columns)
+    times = taken.select("doc_id", F.explode(F.expr("sequence(1, taken div size)"))).select("doc_id")
+    return docs.join(times, "doc_id").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
