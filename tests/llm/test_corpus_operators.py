@@ -176,3 +176,19 @@ def test_benchmark_leaks(spark):
     assert not in_blocks - want and len(in_blocks & want) >= 0.95 * len(want)
     assert decontaminate.find_leaks(frame, benchmark.limit(0)).count() == 0
     assert decontaminate.find_leaks(frame.limit(0), benchmark).count() == 0
+
+
+def test_every_whole_passage_of_a_large_benchmark(spark, data_root):
+    rng = random.Random(8)
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").where("length(text) > 600")
+    texts = {r.doc_id: b" ".join(decontaminate.normal_words(r.text)) for r in docs.collect()}
+    items = {}
+    for i in range(2000):
+        words = rng.choice(list(texts.values())).split()
+        n = rng.randint(8, 59) if i % 20 else rng.randint(4, 7)
+        at = rng.randint(0, max(0, len(words) - n))
+        items[i] = b" ".join(words[at : at + n])
+    want = {(d, i) for d, text in texts.items() for i, p in items.items() if b" " + p + b" " in b" " + text + b" "}
+    benchmark = spark.createDataFrame([(i, p.decode()) for i, p in items.items()], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).where("share = 1").collect()}
+    assert len(want) >= 2000 and not want - got

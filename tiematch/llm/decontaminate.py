@@ -3,12 +3,15 @@
 1. Benchmark texts are cut into passages of at most ``PASSAGE`` words. Their
    TF-IDF vectors (document frequencies counted over the whole corpus) get a
    low-dimensional latent space by a distributed randomised SVD.
-2. Every stretch of every document is folded into that space and compared with
-   all passages by cosine.
+2. Every stretch of every document is folded into that space and compared by
+   cosine with the passages of about its length.
 3. Candidates are confirmed by the longest common subsequence of words: a leak
    shares ``SHARE`` of the passage, or ``LOOSE_SHARE`` of it together with the
    passage's answer (its last words) word for word.
 
+Passages that stand in a document word for word are looked up by their first words
+instead, so none is missed, however large the benchmark.
+
 The benchmark is taken in blocks of bounded size, each compared with all
 documents. Words ignore ASCII punctuation and letter case. Passages of fewer than
 ``SHORTEST`` words must occur whole. NULL and word-free texts match nothing;
@@ -29,8 +32,10 @@ from tiematch.llm.tables import save
 from tiematch.session import read_table
 
 PASSAGE = 64
-STEP = 32
+WIDTHS = (16, 32, 64)  # of stretches, each the double of the one before
+MARGIN = 32
 RANK = 64
+HIGHEST_RANK = 256
 BLOCK = 2000
 MIN_COSINE = 0.6
 SHARE = 0.8
@@ -38,6 +43,7 @@ LOOSE_SHARE = 0.6
 ANSWER = 6
 SHORTEST = 8
 _SLICE = 1 << 16
+_TABLE_BITS = 18
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -161,38 +167,91 @@ def _contains(text: np.ndarray, part: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(text, len(part)) == part).all(axis=1).any())
 
 
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every ``n`` words in a row, ``n`` a power of two."""
+    hashes = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    k = 1
+    while k < n:
+        hashes = hashes[:-k] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) + hashes[k:]
+        k *= 2
+    return hashes
+
+
+class WholePassages:
+    """Finds passages word for word, by the hash of their first 1, 2, 4 or 8 words."""
+
+    def __init__(self, passages: list[np.ndarray]):
+        self.passages = passages
+        self.starts: dict[int, tuple[np.ndarray, dict[int, list[int]]]] = {}
+        for i, passage in enumerate(passages):
+            n = min(8, 1 << len(passage).bit_length() - 1)
+            table, by_hash = self.starts.setdefault(n, (np.zeros(1 << _TABLE_BITS, bool), {}))
+            start = run_hashes(passage[:n], n)[0]
+            table[start >> np.uint64(64 - _TABLE_BITS)] = True
+            by_hash.setdefault(int(start), []).append(i)
+
+    def find(self, words: np.ndarray) -> set[int]:
+        found: set[int] = set()
+        for n, (table, by_hash) in self.starts.items():
+            hashes = run_hashes(words, n)
+            places = np.flatnonzero(table[hashes >> np.uint64(64 - _TABLE_BITS)])
+            for at, start in zip(places.tolist(), hashes[places].tolist()):
+                for i in by_hash.get(start, ()):
+                    if i not in found and np.array_equal(words[at : at + len(self.passages[i])], self.passages[i]):
+                        found.add(i)
+        return found
+
+
 def _search(ids: DataFrame, items: list[tuple[int, list[int]]], space: np.ndarray, idf: np.ndarray) -> DataFrame:
     weighted = np.vstack([space * idf[:, None], np.zeros(space.shape[1])]).astype(np.float32)  # the last row is for -1
     queries = np.array([weighted[q].sum(axis=0) for _, q in items])
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    shared = ids.sparkSession.sparkContext.broadcast((weighted, queries, items))
-
-    def candidates(words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Starts of stretches and the items close to them."""
-        weighted, queries, _ = shared.value
+    lengths = np.array([len(q) for _, q in items])
+    groups = []  # width, numbers and vectors of the passages to compare with stretches of that width
+    for shorter, width in zip((SHORTEST - 1, *WIDTHS), WIDTHS):
+        of_width = np.flatnonzero((lengths > shorter) & (lengths <= width))
+        groups.append((width, of_width, queries[of_width].T))
+    shared = ids.sparkSession.sparkContext.broadcast((weighted, groups, items))
+
+    def candidates(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Starts and ends of stretches and the items close to them."""
+        weighted, groups, _ = shared.value
         for a in range(0, len(words), _SLICE):
-            part = words[a : a + _SLICE + STEP]
-            sums = np.add.reduceat(weighted[part], np.arange(0, len(part), STEP), axis=0)
-            vectors = sums[:-1] + sums[1:] if len(sums) > 1 else sums
-            cosines = vectors @ queries.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            for window, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                yield a + int(window) * STEP, int(item)
+            part = words[a : a + _SLICE + PASSAGE]
+            step = WIDTHS[0] // 2
+            sums = np.add.reduceat(weighted[part], np.arange(0, len(part), step), axis=0)
+            for width, of_width, vectors in groups:
+                if width > 2 * step:
+                    step *= 2
+                    sums = np.add.reduceat(sums, np.arange(0, len(sums), 2), axis=0)
+                if not len(of_width):
+                    continue
+                stretches = sums[:-1] + sums[1:] if len(sums) > 1 else sums
+                least = MIN_COSINE * np.maximum(np.linalg.norm(stretches, axis=1, keepdims=True), 1e-9)
+                for window, i in zip(*np.nonzero(stretches @ vectors >= least)):
+                    start = a + int(window) * step
+                    yield start, start + width, int(of_width[i])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weighted, _, items = shared.value
-        arrays = [np.array(passage) for _, passage in items]
+        arrays = [np.array(passage, np.int32) for _, passage in items]
+        whole = WholePassages(arrays)
         known = np.zeros(len(weighted), bool)
         for batch in batches:
             values, offsets = _lists(batch)
             found = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets, offsets[1:]):
-                words, best = values[a:b], {}
-                at, near = -1, words[:0]
-                for start, i in candidates(words):
+                words = values[a:b]
+                best = {items[i][0]: 1.0 for i in whole.find(words)}
+                at, near = None, words[:0]
+                for start, end, i in candidates(words):
                     item_id, passage = items[i]
-                    if start != at:  # mark the words around this stretch
+                    if best.get(item_id) == 1:
+                        continue
+                    if (start, end) != at:  # mark the words around this stretch
                         known[near] = False
-                        at, near = start, words[max(0, start - STEP) : start + 3 * STEP]
+                        at, near = (start, end), words[max(0, start - MARGIN) : end + MARGIN]
                         known[near] = True
                     if known[arrays[i]].sum() < LOOSE_SHARE * len(passage):
                         continue
@@ -223,7 +282,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> Dat
         ids = save(_word_ids(docs, vocabulary), "document-words")
         n_docs = ids.count()
         idf = np.log((n_docs + 1) / (_document_frequencies(ids, len(vocabulary)) + 1)) + 0.01
-        found = _search(ids, items, latent_space(spark, [p for _, p in items], idf), idf)
+        rank = min(max(RANK, len(items) // 8), HIGHEST_RANK)
+        found = _search(ids, items, latent_space(spark, [p for _, p in items], idf, rank), idf)
         result = found if result is None else result.unionByName(found)
     if result is None:
         return spark.createDataFrame([], "doc_id bigint, item_id bigint, share double")
