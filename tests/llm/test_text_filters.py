@@ -93,6 +93,31 @@ def test_secrets():
     assert [k for k, *_ in secrets.secret_spans('part = "A8f3k" + "Q0zP1x"\nauth["clientSecret"] = part')] == ["literal"] * 2
 
 
+@pytest.mark.parametrize(
+    "line, value",
+    [  # All credentials here are made up for the test.
+        ('DB_PASSWORD = "p4$$w0rd!Kz9"', "p4$$w0rd!Kz9"),
+        ("DB_PASSWORD=p4$$w0rd!Kz9", "p4$$w0rd!Kz9"),
+        ('db_pwd = "Q<7{k*2mZ!"', "Q<7{k*2mZ!"),
+        ('passphrase: "correct horse battery staple"', "correct horse battery staple"),
+        ('password = "exchange horses daily"', "exchange horses daily"),
+        ("pwd_2 = 'opensesame'", "opensesame"),
+        ('passphrase = "password1"', "password1"),
+    ],
+)
+def test_chosen_passwords(line, value):
+    assert ("literal", line.index(value), line.index(value) + len(value)) in secrets.secret_spans(line)
+
+
+@pytest.mark.parametrize(
+    "value",
+    ['"${DB_PASSWORD}"', '"<your password>"', '"************"', '"xxxxxxxxxx"', '"changeme123"', '"$DB_PASSWORD"', '"{{ vault.pwd }}"',
+     '"Enter your password"', '"Bearer ${API_TOKEN}"', "$this->password", "currentfolder"],
+)
+def test_placeholders(value):
+    assert secrets.secret_spans(f"db_pwd = {value}") == []
+
+
 def test_secret_columns(spark, scratch, odd_docs):
     # A made-up access key between odd rows.
     key = spark.createDataFrame([(999, "é AKIA0123456789AB", None, None, 0, None)], SCHEMA)

@@ -4,7 +4,8 @@ Three plain patterns find labelled secrets, access keys and long hexadecimal
 strings. Beside them, a small lexer reads assignments in source code and
 configuration (``name = "x"``, ``"name": "x"``, ``cfg["name"] = a + "x"``, ``--name=x``),
 follows constants to the names they are assigned to, and scores each literal by
-how sensitive its target's name is and how random it looks.
+how sensitive its target's name is and how random it looks. People choose passwords,
+so quoted values of names for them may also be phrases or plain words.
 
 Spans are in code points, the end exclusive. NULL and empty texts have none;
 repeated rows are each reported; other columns are ignored.
@@ -36,7 +37,22 @@ SENSITIVE = {
     "apikey", "privatekey", "accesskey", "signingkey", "encryptionkey", "masterkey", "clientkey",
 }
 ABOUT = {"count", "expiry", "field", "file", "hint", "id", "length", "limit", "max", "min", "name", "path", "policy", "type", "url"}
-PLACEHOLDER = re.compile(r"(?i)change|example|placeholder|sample|dummy|your|redacted|none|null|true|false|[<{$*]|x{4}|\.{3}")
+# Names that end so hold values chosen by people.
+CHOSEN = {"pass", "passphrase", "passwd", "password", "pwd", "secret"}
+
+# Forms of values that stand for another one; each must be the whole value.
+REFERENCE = re.compile(
+    r"(?:(?i:bearer|basic|token)\s+)?(?:\$?\{\{[^{}]*\}\}|\$\{[^{}]*\}|\$\([^()]*\)|\{[\w .:-]*\}|<[\w .:/-]*>|%\w+%|\$[A-Z_][A-Z\d_]*)+"
+)
+MASK = re.compile(r"[*.#_\u2022-]+|[xX]+")
+VARIABLE = re.compile(r"[$*]+[A-Za-z_]\w*(?:(?:\.|->|::)\w+)*|[A-Za-z_][\w.]*<[\w.<>]*")  # only without quotes
+STAND_IN = "change|example|placeholder|sample|dummy|your|redacted|none|null|true|false"
+_ABOUT_SECRETS = (
+    "me|my|the|this|here|it|to|is|be|must|not|and|or|enter|insert|please|forgot|reset|confirm|new|old|current|invalid|wrong|"
+    "incorrect|required|match|value|string|db|user|admin|api|access|client|private|auth|key|token|secret|credentials?|"
+    "passphrase|password|passwd|pwd"
+)
+WORDS_ABOUT = re.compile(rf"(?i)(?:[\W_]*(?:{STAND_IN}|{_ABOUT_SECRETS}))+[\W\d_]*")
 
 _SEPARATOR = re.compile(r":=|=>|[:=]")
 _NAME = re.compile(r"""([A-Za-z_$][\w$]*(?:[.-][\w$]+)*)["']?\]?[ \t]*\Z""")
@@ -55,12 +71,33 @@ def is_sensitive(name: str) -> bool:
     return bool(SENSITIVE & ({*words} | pairs)) and words[-1] not in ABOUT
 
 
-def looks_random(value: str) -> bool:
-    """At least eight characters without spaces, no placeholder, and more variety than a plain word."""
-    if len(value) < 8 or re.search(r"\s", value) or PLACEHOLDER.search(value):
+def is_chosen(name: str) -> bool:
+    """Whether a target's name says that people choose its value."""
+    words = [w.lower() for w in _WORD.findall(name) if not w.isdigit()]
+    return bool(words) and words[-1] in CHOSEN
+
+
+def is_placeholder(value: str, quoted: bool = True) -> bool:
+    """Whether all of a value is a reference, a mask or words about secrets; ``password1`` is none."""
+    if REFERENCE.fullmatch(value) or MASK.fullmatch(value) or not quoted and VARIABLE.fullmatch(value):
+        return True
+    return bool(WORDS_ABOUT.fullmatch(value)) and bool(not re.search(r"\d", value) or re.search(f"(?i){STAND_IN}", value))
+
+
+def looks_secret(value: str, quoted: bool = True, chosen: bool = False) -> bool:
+    """At least eight characters, no placeholder, and more variety than a plain word.
+
+    Quoted values that people choose only need a few different characters. Without
+    quotes, a plain word may as well be a variable.
+    """
+    if len(value) < 8 or is_placeholder(value, quoted):
         return False
     n = len(value)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
+    if quoted and chosen:
+        return entropy >= 2
+    if re.search(r"\s", value):
+        return False
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s]"))
     return entropy >= 2.5 and kinds >= 2
 
@@ -104,9 +141,12 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         covered = [(a, b) for _, a, b in found]
         extra = set()
         for name, literals in assignments(text):
-            if is_sensitive(name) and looks_random("".join(v for _, _, v in literals)):
+            if not is_sensitive(name):
+                continue
+            quoted = all(text[a - 1] in "\"'`" for a, _, _ in literals)
+            if looks_secret("".join(v for _, _, v in literals), quoted, is_chosen(name)):
                 extra |= {(a, b) for a, b, _ in literals if a < b}
-        found += [("literal", a, b) for a, b in extra if not any(c < b and a < d for c, d in covered)]
+        found += [("literal", a, b) for a, b in extra if not any(c <= a and b <= d for c, d in covered)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
