@@ -135,6 +135,21 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_with_long_varied_paths(spark):
+    """Few unwanted hosts among many pages, whose paths have ordinary words."""
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(rng.choices(letters, k=7)) for _ in range(5000)]
+    path = lambda: "/".join(rng.choices(words, k=6))
+    hosts = ["www.casino.com"] * 40 + ["www.warez.com"] + ["roulette.casino.com"] * 40 + ["www.roulette.com"] * 5
+    hosts += [f"www.{rng.choice(words)}.com" for _ in range(8000)]
+    html = " ".join([*words, "www", "roulette"])
+    pages = [(i, f"http://{h}/{path()}", html if i == 0 else "") for i, h in enumerate(hosts)]
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    blocked = {r.page_id for r in got.where("verdict = 'block'").collect()}
+    assert blocked >= set(range(86)) and len(blocked) <= 86 + 8
+
+
 def test_words_in_names():
     counts = {"free": 50, "bets": 10, "be": 90, "f": 5}
     pieces = [(i, len(w), n) for w, n in counts.items() for i in range(8) if "freebets"[i:].startswith(w)]

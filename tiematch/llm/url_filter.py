@@ -4,7 +4,14 @@ Names in addresses run words together (``freebets``). A unigram model of the wor
 on the pages themselves splits them by the Viterbi algorithm. A multinomial naive
 Bayes model then scores the words of host and path. Its first labels come from a
 short list of terms for unwanted sites: hosts with such a word are examples to
-block, all others to allow; the model extends this to words that go with them.
+block, all others to allow; the model extends this to words that go with them. The
+examples themselves are blocked whatever else their addresses say, unless a rule
+allows them.
+
+A word's odds compare how often it stands in each class with how often it would if
+it were as common there as in all addresses, with one more of both. That a word is
+missing from the examples to block says nothing where less than one was to be
+expected. So ordinary words count for next to nothing, however few the examples.
 
 An address without ``://`` (or NULL) has an empty host and path, matches no rule and
 is judged by the prior alone. Repeated pages are each judged; empty tables give
@@ -118,16 +125,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     weights = save(
         labelled.groupBy("word").agg(F.count_if("bad").alias("b"), F.count_if(~F.col("bad")).alias("g")), "url-word-counts"
     )
-    n = weights.agg(F.sum("b").alias("b"), F.sum("g").alias("g"), F.count("*").alias("v")).first()
+    n = weights.agg(F.sum("b").alias("b"), F.sum("g").alias("g")).first()
     u = urls.count()
     blocked = bad.where("bad").count()
     prior = math.log((blocked + 1) / (u - blocked + 1))
-    odds = F.log((F.col("b") + 1) / ((n["b"] or 0) + n["v"] + 1)) - F.log((F.col("g") + 1) / ((n["g"] or 0) + n["v"] + 1))
+    share = (F.col("b") + F.col("g")) / F.lit(max(1, (n["b"] or 0) + (n["g"] or 0)))
+    excess = {k: F.log((F.col(k) + 1) / (share * F.lit(n[k] or 0) + 1)) for k in "bg"}
+    unseen = (F.col("b") == 0) & (share * F.lit(n["b"] or 0) < 1)
+    odds = F.when(unseen, 0.0).otherwise(excess["b"] - excess["g"])
     scores = tokens.join(weights.select("word", odds.alias("odds")), "word").groupBy("id").agg(F.sum("odds").alias("s"))
-    judged = urls.join(scores, "id", "left").withColumn("score", F.coalesce("s", F.lit(0.0)) + prior)
+    judged = urls.join(scores, "id", "left").join(bad, "id", "left").withColumn("score", F.coalesce("s", F.lit(0.0)) + prior)
     judged = judged.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
     listed = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
-    verdict = F.coalesce(listed, F.when(F.col("score") > 0, "block").otherwise("allow"))
+    verdict = F.coalesce(listed, F.when(F.col("bad") | (F.col("score") > 0), "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
