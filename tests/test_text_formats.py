@@ -98,3 +98,15 @@ def test_instance_files(spark):
     conv = {(r.instance_id, r.file, r.line_no): r.line for r in I.convert_instances(files).collect()}
     assert conv[("good", "men.list", 1)] == "1: 1 2" and conv[("good", "women.list", 2)] == "2: 1"
     assert conv[("bad", "config.txt", 1)] == "1" and not any(k[0] == "short" for k in conv)
+
+
+def test_folder_of_instance_files(spark, scratch):
+    texts = {"a.txt": "1 0 0\n1\n1\n", "b.txt": "2\r\n1 -2\r\n2\r\n1\r\n2 1\r\n", "c.txt": "3\n1\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write(text)
+    files = I.read_instance_files(spark, scratch)
+    assert {os.path.basename(r.path): r.content for r in files.collect()} == texts
+    table = spark.createDataFrame([(r.path, r.content) for r in files.collect()], "path string, content string")
+    assert canon(I.read_instances(files).collect()) == canon(I.read_instances(table).collect()) != []
+    assert canon(I.convert_instances(files).collect()) == canon(I.convert_instances(table).collect()) != []

@@ -20,6 +20,12 @@ from tiematch.sources.tokens import entries_from_tokens
 INSTANCE_KEYS = ["instance_id", "header", "side", "owner_id"]
 
 
+def read_instance_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a folder as (path, content) rows, one per file."""
+    df = spark.read.text(folder, wholetext=True)
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
 def _clean_lines(content: Column) -> Column:
     lines = F.transform(
         F.split(content, "\n"),
