@@ -1,7 +1,6 @@
 """Solvers against brute force on many random small markets, solved together in one run."""
 
 import itertools
-import os
 import random
 
 import pytest
@@ -136,15 +135,52 @@ def simulate(rows, kiraly):
                 e["held"], e["taken"] = e is best, best is not None
 
 
-def test_pairs_and_counts_equal_plain_rounds(spark):
+@pytest.mark.parametrize("small_market", [0, 8, SV.SMALL_MARKET])
+def test_pairs_and_counts_equal_plain_rounds(spark, small_market):
+    """With every market distributed, some of them, and none."""
     rng = random.Random(21)
     markets = {m: random_market(rng, True) for m in range(1, 61)}
     rows = [(m, *r) for m, market in markets.items() for r in market]
     schema = "market_id bigint, proposer_id bigint, acceptor_id bigint, p_rank bigint, p_pos bigint, a_rank bigint, a_pos bigint"
     for algorithm in (SV.GALE_SHAPLEY, SV.KIRALY):
-        result = SV.solve(spark.createDataFrame(rows, schema), algorithm)
+        result = SV.solve(spark.createDataFrame(rows, schema), algorithm, small_market=small_market)
         want = {m: simulate(market, algorithm == SV.KIRALY) for m, market in markets.items() if market}
         assert pairs_of(result) == {m: pairs for m, (pairs, _) in want.items() if pairs}
         found = result.bids.select("market_id", "round_no", "proposals", "live_edges", "held_edges").collect()
         assert sorted(map(tuple, found)) == sorted((m, *t) for m, (_, trace) in want.items() for t in trace)
-        assert not os.path.exists(f"{result.state_dir.removeprefix('file:')}/rounds/round=000000")
+
+
+class Killed(Exception):
+    pass
+
+
+@pytest.mark.parametrize("small_market", [0, SV.SMALL_MARKET])
+def test_a_solve_killed_at_any_save_continues(spark, monkeypatch, scratch, small_market):
+    """Killed before a save, while it is written, and again during recovery."""
+    rng = random.Random(5)
+    rows = [(m, *r) for m in range(1, 31) for r in random_market(rng, True)]
+    schema = "market_id bigint, proposer_id bigint, acceptor_id bigint, p_rank bigint, p_pos bigint, a_rank bigint, a_pos bigint"
+    edges = spark.createDataFrame(rows, schema)
+    want = SV.solve(edges, SV.KIRALY)
+    write = SV._write_save
+    for kill_at in range(0, want.rounds + 1, 3):
+
+        def cut_short(spark, state_dir, run, save):
+            if save["rounds"] >= kill_at:
+                folder = f"{state_dir}/saves/after={save['rounds']:08d}-{run}"
+                spark.range(1).selectExpr("'{' AS save").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(folder)
+                raise Killed
+            write(spark, state_dir, run, save)
+
+        state_dir = f"{scratch}/kill-{kill_at}"
+        options = {"state_dir": state_dir, "small_market": small_market, "save_every": 2}
+        monkeypatch.setattr(SV, "_write_save", cut_short)
+        for _ in range(2):
+            with pytest.raises(Killed):
+                SV.solve_or_resume(edges, **options)
+        monkeypatch.setattr(SV, "_write_save", write)
+        for _ in range(2):  # starting again after the end changes nothing
+            done = SV.solve_or_resume(edges, **options)
+            assert pairs_of(done) == pairs_of(want) and done.rounds == want.rounds
+            assert sorted(done.trace.collect()) == sorted(want.trace.collect())
+        assert done.market_rounds.where("solve_ms > 0").count() == want.market_rounds.count()

@@ -19,8 +19,14 @@ One round, for either algorithm:
    proposer's list is bounded by its length, so these windows do not skew.
 4. The new state is written as Parquet under the session's checkpoint folder and
    read back. That cuts lineage (a lost executor costs one round, not the whole
-   solve), gives the next round true statistics, and lets a later job resume from
-   the last round. Earlier rounds are removed once their bids are counted.
+   solve) and gives the next round true statistics.
+
+Rounds run in blocks. After each block, markets without bids leave, and markets whose live
+edges fit into one task run the next block's rounds there (``small_markets``), because late
+rounds move too few proposers to be worth a job each. Every block ends with a save: a
+small manifest, written last, names the folders that hold the state. A solve that was killed,
+even while it was recovering, continues from the last complete save; every start writes to
+folders of its own, so what a killed one left behind is never read.
 
 Gale-Shapley: an edge bids when its proposer holds nothing, it is not struck,
 and it is the proposer's first such edge by ``p_pos``. The acceptor keeps the
@@ -42,19 +48,28 @@ Every ordering is total, so results do not depend on partitioning or input order
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tiematch.session import new_work_dir, remove_folder
+from tiematch.operators.small_markets import run_rounds
+from tiematch.session import folders_with, new_work_dir, remove_folder
 
 GALE_SHAPLEY = "gale_shapley"
 KIRALY = "kiraly"
 ALGORITHMS = (GALE_SHAPLEY, KIRALY)
 
+# What a market needs next: nothing, rounds inside one task, or distributed rounds.
+STAGES = ("done", "small", "large")
+SMALL_MARKET = 50_000
+BLOCK = 16
+
 EDGE_COLS = ["proposer_id", "acceptor_id", "p_rank", "p_pos", "a_rank", "a_pos"]
 
 
@@ -166,23 +181,35 @@ def _round(state: DataFrame, keys: list[str], algorithm: str) -> DataFrame:
 class MatchResult:
     """Outcome of a solve. All tables are lazy DataFrames over the saved state.
 
-    ``rounds`` counts the rounds run with at least one bid (over all markets);
-    ``converged`` is true when no edge would bid any more. ``state_dir`` holds the
-    final edge state, the bids of every round and a small manifest; it is what
-    :func:`resume` continues from.
+    ``save`` is the last manifest: the folders of the state and of the rounds' counts, the number
+    of ``rounds`` run with at least one bid (over all markets), whether the solve ``converged``
+    (no edge would bid any more), and how long each block took.
     """
 
     spark: SparkSession
-    algorithm: str
-    keys: list[str]
     state_dir: str
-    rounds: int
-    converged: bool
+    save: dict = field(repr=False)
     roster: DataFrame | None = field(default=None, repr=False)
 
+    @property
+    def algorithm(self) -> str:
+        return self.save["algorithm"]
+
+    @property
+    def keys(self) -> list[str]:
+        return self.save["keys"]
+
+    @property
+    def rounds(self) -> int:
+        return self.save["rounds"]
+
+    @property
+    def converged(self) -> bool:
+        return not (self.save["small"] or self.save["large"])
+
     def state(self) -> DataFrame:
         """The final edge state: edge columns, held, struck, taken, uncertain, bid."""
-        return self.spark.read.parquet(_final_path(self.state_dir, self.rounds))
+        return _read_state(self.spark, self.save, self.save["done"] + self.save["small"] + self.save["large"])
 
     @property
     def held(self) -> DataFrame:
@@ -213,7 +240,8 @@ class MatchResult:
     def bids(self) -> DataFrame:
         """Bids per market and round: keys..., round_no, proposals, live_edges, held_edges
         (rounds with bids only), including the bids pending in the final state."""
-        return self.spark.read.parquet(f"{self.state_dir}/bids")
+        pending = _counts({self.rounds: self.state()}, self.keys)
+        return reduce(DataFrame.unionByName, map(self.spark.read.schema(pending.schema).parquet, self.save["counts"]), pending)
 
     @property
     def trace(self) -> DataFrame:
@@ -244,111 +272,157 @@ class MatchResult:
 
     @property
     def market_rounds(self) -> DataFrame:
-        """Rounds with at least one bid, per market."""
-        return self.trace.groupBy(*self.keys).agg(F.count("*").alias("rounds"))
+        """Rounds with at least one bid, and the milliseconds until the block with the last one was
+        saved, over all starts of the solve: keys..., rounds, solve_ms."""
+        rounds = self.trace.groupBy(*self.keys).agg(F.count("*").alias("rounds"))
+        ends, total = [], 0.0
+        for first, last, ms in self.save["blocks"]:
+            total += ms
+            ends.append((first, last, total))
+        times = self.spark.createDataFrame(ends, "first bigint, last bigint, solve_ms double")
+        in_block = (F.col("rounds") > F.col("first")) & (F.col("rounds") <= F.col("last"))
+        return rounds.join(F.broadcast(times), in_block).select(*self.keys, "rounds", "solve_ms")
 
 
 # ---------------------------------------------------------------------------
-# Driver loop
+# Saves
 
 
-def _round_path(state_dir: str, k: int) -> str:
-    return f"{state_dir}/rounds/round={k:06d}"
+def _read_state(spark: SparkSession, save: dict, folders: list[str]) -> DataFrame:
+    schema = StructType.fromJson(save["schema"])
+    frames = [spark.read.schema(schema).parquet(f) for f in folders]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema)
 
 
-def _save_round(state: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Save one round's state as Parquet, read it back, and count the coming bids.
+def _write_save(spark: SparkSession, state_dir: str, run: str, save: dict) -> None:
+    """Commit a manifest. Spark marks a folder as complete after all its files, so a save counts or does not."""
+    path = f"{state_dir}/saves/after={save['rounds']:08d}-{run}"
+    spark.range(1).select(F.lit(json.dumps(save)).alias("save")).coalesce(1).write.mode("errorifexists").text(path)
 
-    Writing the round cuts lineage (a lost executor costs at most one round) and
-    gives the next round true size statistics; a checkpoint would carry the
-    estimate of the self-join forward and let it grow without bound.
-    """
-    obs = Observation("bids")
-    state.observe(obs, F.count_if("bid").alias("n")).write.mode("errorifexists").parquet(path)
-    n = int(obs.get["n"])
-    return state.sparkSession.read.schema(state.schema).parquet(path), n
 
+def last_save(spark: SparkSession, state_dir: str) -> dict | None:
+    """The manifest of the last complete save, if there is one."""
+    complete = folders_with(spark, f"{state_dir}/saves/*/_SUCCESS")
+    return json.loads(spark.read.text(max(complete)).first()[0]) if complete else None
 
-def _save_counts(states: dict[int, DataFrame], keys: list[str], state_dir: str) -> None:
-    """Write each market's bids, live and held edges at the start of the given rounds."""
+
+def _counts(states: dict[int, DataFrame], keys: list[str]) -> DataFrame:
+    """Each market's bids, live and held edges at the start of the given rounds."""
     rounds = [s.select(*keys, "bid", "held", F.lit(k).cast("bigint").alias("round_no")) for k, s in states.items()]
-    if rounds:
-        reduce(DataFrame.union, rounds).groupBy(*keys, "round_no").agg(
-            F.count_if("bid").alias("proposals"), F.count("*").alias("live_edges"), F.count_if("held").alias("held_edges")
-        ).where("proposals > 0").write.mode("errorifexists").parquet(f"{state_dir}/bids/from={min(states):06d}")
+    return reduce(DataFrame.union, rounds).groupBy(*keys, "round_no").agg(
+        F.count_if("bid").alias("proposals"), F.count("*").alias("live_edges"), F.count_if("held").alias("held_edges")
+    ).where("proposals > 0")
 
 
-def _save_meta(spark: SparkSession, state_dir: str, meta: dict) -> None:
-    spark.range(1).select(F.lit(json.dumps(meta)).alias("meta")).write.mode("overwrite").text(
-        f"{state_dir}/_meta"
-    )
+# ---------------------------------------------------------------------------
+# Blocks of rounds
+
+
+def _write_by_stage(state: DataFrame, path: str) -> dict[str, str]:
+    """Write ``state`` in one folder for each of its stages; returns those that have rows."""
+    seen = Observation("stages")
+    counts = [F.count_if(F.col("stage") == s).alias(s) for s in STAGES]
+    state.observe(seen, *counts).write.mode("errorifexists").partitionBy("stage").parquet(path)
+    return {s: f"{path}/stage={s}" for s in STAGES if seen.get[s]}
 
 
-def _load_meta(spark: SparkSession, state_dir: str) -> dict:
-    return json.loads(spark.read.text(f"{state_dir}/_meta").first()[0])
+def _sort_markets(state: DataFrame, keys: list[str], small_market: int, path: str) -> dict[str, str]:
+    """Write markets apart by what they need: nothing more, rounds in one task, or distributed rounds.
 
+    Without a bid, a market's state never changes again. The test is an aggregate combined
+    map-side, so a huge market costs one partial row per task.
+    """
+    stage = F.when(~F.bool_or("bid"), "done").when(F.count("*") <= small_market, "small").otherwise("large")
+    return _write_by_stage(state.join(state.groupBy(*keys).agg(stage.alias("stage")), keys), path)
 
-def _final_path(state_dir: str, k: int) -> str:
-    return f"{state_dir}/final/after={k:06d}"
 
+def _small_block(state: DataFrame, keys: list[str], algorithm: str, k: int, rounds: int, path: str) -> tuple[dict, str]:
+    """Run up to ``rounds`` rounds of small markets, each inside one task; returns the new state and counts."""
+    spark = state.sparkSession
+    kiraly = algorithm == KIRALY
+    count = StructType([StructField(c, LongType()) for c in ("round_no", "proposals", "live_edges", "held_edges")])
+    schema = StructType([*state.schema, StructField("stage", StringType()), StructField("counts", ArrayType(count))])
+    # Work follows the bids, not the bytes, so the number of tasks is set here.
+    tasks = state.repartition(4 * spark.sparkContext.defaultParallelism, *keys)
+    done = tasks.groupBy(*keys).applyInPandas(lambda edges: run_rounds(edges, kiraly, k, rounds), schema)
+    folders = _write_by_stage(done, path)
+    counts = [spark.read.schema(schema).parquet(f).where("counts IS NOT NULL") for f in folders.values()]
+    reduce(DataFrame.unionByName, counts).select(*keys, F.inline("counts")).write.parquet(f"{path}-counts")
+    return folders, f"{path}-counts"
 
-def _split_finished(state: DataFrame, keys: list[str], path: str) -> DataFrame:
-    """Write the markets with no pending bid to ``path`` and return the others.
 
-    A market where no edge bids is finished for good (its state is a fixed
-    point), so later rounds need not carry its edges. The per-market test is an
-    aggregate combined map-side, so a huge market costs one partial row per task.
+def _save_round(state: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Save one round's state as Parquet, read it back, and count the coming bids.
+
+    Writing the round cuts lineage (a lost executor costs at most one round) and
+    gives the next round true size statistics; a checkpoint would carry the
+    estimate of the self-join forward and let it grow without bound.
     """
-    active = state.groupBy(*keys).agg(F.bool_or("bid").alias("active")).where("active").select(*keys)
-    state.join(active, keys, "left_anti").write.mode("errorifexists").parquet(path)
-    return state.join(active, keys, "left_semi")
+    obs = Observation("bids")
+    state.observe(obs, F.count_if("bid").alias("n")).write.mode("errorifexists").parquet(path)
+    n = int(obs.get["n"])
+    return state.sparkSession.read.schema(state.schema).parquet(path), n
+
+
+def _large_block(
+    state: DataFrame, keys: list[str], algorithm: str, k: int, rounds: int, small_market: int, path: str
+) -> tuple[dict, str, int]:
+    """Run up to ``rounds`` distributed rounds; returns the new state, counts and the rounds run."""
+    states, own, n_bids = {k: state}, [], 1
+    while n_bids and len(own) < rounds:
+        own.append(f"{path}-round={len(own) + 1}")
+        state, n_bids = _save_round(_round(state, keys, algorithm), own[-1])
+        states[k + len(own)] = state
+    del states[k + len(own)]  # counted by the next block
+    _counts(states, keys).write.parquet(f"{path}-counts")
+    folders = _sort_markets(state, keys, small_market, path)
+    for folder in own:
+        remove_folder(state.sparkSession, folder)
+    return folders, f"{path}-counts", len(own)
 
 
 def _run(
     spark: SparkSession,
-    state: DataFrame,
-    keys: list[str],
-    algorithm: str,
     state_dir: str,
-    start_round: int,
-    n_bids: int,
+    save: dict,
     max_rounds: int | None,
-    resumed: bool,
-    retire_every: int = 16,
-) -> tuple[int, bool]:
-    """Run rounds until no edge bids (or ``max_rounds``), then save state, counts and manifest.
-
-    Every ``retire_every`` rounds (and when a solve is resumed), finished markets leave
-    the loop state, so the rounds spent on the slowest markets scan only those
-    markets' edges; the rounds' counts are saved, and the states behind them removed.
+    small_market: int,
+    save_every: int | None,
+    own: Sequence[str] = (),
+) -> dict:
+    """Run blocks from a save until no edge bids, or for ``max_rounds`` rounds; returns the last save.
+
+    ``own`` are folders that the caller wrote and the first new save replaces. Once only small markets
+    are left, a block has as many rounds as all before it, unless ``save_every`` sets their number.
     """
-    k = start_round
-    uncounted = {} if resumed else {k: state}
-    own = [] if resumed else [_round_path(state_dir, k)]
-    finished = []
-    while n_bids > 0 and (max_rounds is None or k - start_round < max_rounds):
-        if (k - start_round) % retire_every == 0 and (resumed or k > start_round):
-            _save_counts(uncounted, keys, state_dir)
-            uncounted = {}
-            while len(own) > 1:
-                remove_folder(spark, own.pop(0))
-            path = f"{state_dir}/finished/at={k:06d}"
-            state = _split_finished(state, keys, path)
-            finished.append(path)
-        k += 1
-        state, n_bids = _save_round(_round(state, keys, algorithm), _round_path(state_dir, k))
-        own.append(_round_path(state_dir, k))
-        uncounted[k] = state
-    _save_counts(uncounted, keys, state_dir)
-    final = state
-    for path in finished:
-        final = final.unionByName(spark.read.schema(state.schema).parquet(path))
-    final.write.mode("errorifexists").parquet(_final_path(state_dir, k))
-    converged = n_bids == 0
-    _save_meta(spark, state_dir, {"algorithm": algorithm, "keys": keys, "rounds": k, "converged": converged})
-    for path in own + finished:
-        remove_folder(spark, path)
-    return k, converged
+    run, keys, algorithm = uuid.uuid4().hex[:12], save["keys"], save["algorithm"]
+    end = None if max_rounds is None else save["rounds"] + max_rounds
+    while (save["small"] or save["large"]) and (end is None or save["rounds"] < end):
+        started, k = time.monotonic(), save["rounds"]
+        rounds = save_every or (BLOCK if save["large"] else max(BLOCK, k))
+        rounds = rounds if end is None else min(rounds, end - k)
+        new = save | {"small": [], "large": [], "done": list(save["done"]), "counts": list(save["counts"])}
+        results, ran = [], 0
+        if save["large"]:
+            state = _read_state(spark, save, save["large"])
+            *result, ran = _large_block(state, keys, algorithm, k, rounds, small_market, f"{state_dir}/{run}/large-{k}")
+            results.append(result)
+        if save["small"]:
+            state = _read_state(spark, save, save["small"])
+            results.append(_small_block(state, keys, algorithm, k, rounds, f"{state_dir}/{run}/small-{k}"))
+            last = spark.read.parquet(results[-1][1]).agg(F.max("round_no")).first()[0]
+            ran = max(ran, last + 1 - k)
+        for folders, counts in results:
+            new["counts"].append(counts)
+            for stage, folder in folders.items():
+                new[stage].append(folder)
+        new["rounds"] = k + ran
+        new["blocks"] = [*save["blocks"], (k, k + ran, 1000 * (time.monotonic() - started))]
+        _write_save(spark, state_dir, run, new)
+        for folder in own:  # states that the new save replaces
+            remove_folder(spark, folder)
+        own, save = new["small"] + new["large"], new
+    return save
 
 
 def solve(
@@ -359,6 +433,8 @@ def solve(
     max_rounds: int | None = None,
     state_dir: str | None = None,
     num_partitions: int | None = None,
+    small_market: int = SMALL_MARKET,
+    save_every: int | None = None,
 ) -> MatchResult:
     """Solve every market of ``edges`` with ``algorithm`` ('gale_shapley' or 'kiraly').
 
@@ -367,7 +443,9 @@ def solve(
     with edges). ``max_rounds`` stops early (at least 1); the saved state can be
     resumed with :func:`resume`. ``state_dir`` defaults to a fresh folder under
     the session's checkpoint folder. ``num_partitions`` repartitions the edges by
-    proposer before the first round.
+    proposer before the first round. Markets with at most ``small_market`` live
+    edges (about 200 bytes each in a task) run their rounds inside one task; 0 distributes all.
+    ``save_every`` limits the rounds between two saves.
     """
     if algorithm not in ALGORITHMS:
         raise ValueError(f"unknown algorithm {algorithm!r}; use one of {ALGORITHMS}")
@@ -376,12 +454,19 @@ def solve(
     keys = list(keys)
     spark = edges.sparkSession
     state_dir = state_dir or new_work_dir(spark, f"solve-{algorithm}")
+    started, run = time.monotonic(), uuid.uuid4().hex[:12]
     init = _initial_state(edges, keys)
     if num_partitions:
         init = init.repartition(num_partitions, *keys, "proposer_id")
-    state, n_bids = _save_round(_propose(init, keys, algorithm), _round_path(state_dir, 0))
-    rounds, converged = _run(spark, state, keys, algorithm, state_dir, 0, n_bids, max_rounds, False)
-    return MatchResult(spark, algorithm, keys, state_dir, rounds, converged, roster)
+    state, _ = _save_round(_propose(init, keys, algorithm), f"{state_dir}/{run}/edges")
+    folders = _sort_markets(state, keys, small_market, f"{state_dir}/{run}/start")
+    remove_folder(spark, f"{state_dir}/{run}/edges")
+    save = {"algorithm": algorithm, "keys": keys, "schema": state.schema.jsonValue(), "rounds": 0, "counts": []}
+    save |= {s: [folders[s]] if s in folders else [] for s in STAGES}
+    save["blocks"] = [(-1, 0, 1000 * (time.monotonic() - started))]
+    _write_save(spark, state_dir, run, save)
+    own = save["small"] + save["large"]
+    return MatchResult(spark, state_dir, _run(spark, state_dir, save, max_rounds, small_market, save_every, own), roster)
 
 
 def resume(
@@ -389,19 +474,28 @@ def resume(
     state_dir: str,
     max_rounds: int | None = None,
     roster: DataFrame | None = None,
+    small_market: int = SMALL_MARKET,
+    save_every: int | None = None,
 ) -> MatchResult:
-    """Continue a solve from its saved state, with ``held`` and ``struck`` intact.
+    """Continue a solve from its last complete save, with ``held`` and ``struck`` intact.
 
-    Finished rounds are not redone, and a solve that had converged is returned as is.
+    Saved rounds are not redone, and a solve that had converged is returned as is.
     """
-    meta = _load_meta(spark, state_dir)
-    algorithm, keys, k = meta["algorithm"], list(meta["keys"]), int(meta["rounds"])
-    if meta["converged"]:
-        return MatchResult(spark, algorithm, keys, state_dir, k, True, roster)
-    state = spark.read.parquet(_final_path(state_dir, k))
-    n_bids = state.where("bid").limit(1).count()
-    rounds, converged = _run(spark, state, keys, algorithm, state_dir, k, n_bids, max_rounds, True)
-    return MatchResult(spark, algorithm, keys, state_dir, rounds, converged, roster)
+    save = last_save(spark, state_dir)
+    if save is None:
+        raise ValueError(f"no complete save in {state_dir}")
+    return MatchResult(spark, state_dir, _run(spark, state_dir, save, max_rounds, small_market, save_every), roster)
+
+
+def solve_or_resume(
+    edges: DataFrame, state_dir: str, roster: DataFrame | None = None, save_every: int = BLOCK, **options
+) -> MatchResult:
+    """:func:`resume` if ``state_dir`` has a complete save, else :func:`solve`; for jobs that may be killed."""
+    spark = edges.sparkSession
+    if last_save(spark, state_dir):
+        small_market = options.get("small_market", SMALL_MARKET)
+        return resume(spark, state_dir, roster=roster, small_market=small_market, save_every=save_every)
+    return solve(edges, state_dir=state_dir, roster=roster, save_every=save_every, **options)
 
 
 def gale_shapley(edges: DataFrame, **kwargs) -> MatchResult:
