@@ -67,7 +67,7 @@ ALGORITHMS = (GALE_SHAPLEY, KIRALY)
 
 # What a market needs next: nothing, rounds inside one task, or distributed rounds.
 STAGES = ("done", "small", "large")
-SMALL_MARKET = 50_000
+SMALL_MARKET = 250_000
 BLOCK = 16
 
 EDGE_COLS = ["proposer_id", "acceptor_id", "p_rank", "p_pos", "a_rank", "a_pos"]
@@ -444,7 +444,7 @@ def solve(
     resumed with :func:`resume`. ``state_dir`` defaults to a fresh folder under
     the session's checkpoint folder. ``num_partitions`` repartitions the edges by
     proposer before the first round. Markets with at most ``small_market`` live
-    edges (about 200 bytes each in a task) run their rounds inside one task; 0 distributes all.
+    edges (about 400 bytes each in a task) run their rounds inside one task; 0 distributes all.
     ``save_every`` limits the rounds between two saves.
     """
     if algorithm not in ALGORITHMS:

@@ -7,10 +7,13 @@ offending rows, and the summary turns them into a verdict per claim.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiematch.operators import audit as A
+from tiematch.operators.solvers import KIRALY
 from tiematch.plans import list_files as LF
 from tiematch.session import read_table
 from tiematch.sources import claims as C
@@ -53,7 +56,7 @@ def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_booked_acceptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptors a claim assigns to two or more proposers, with the proposers."""
-    p = C.claimed_pairs(load(spark, data_dir))
+    p = C.claimed_pairs(C.one_market(load(spark, data_dir)))
     return (
         p.groupBy("claim_id", "market_id", "acceptor_id")
         .agg(F.count("*").alias("proposers"), F.array_sort(F.collect_list("proposer_id")).alias("proposer_ids"))
@@ -118,3 +121,37 @@ def render_matching_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
     if out_dir:
         write_lines_per_file(lines, out_dir, CLAIM, "line")
     return lines
+
+
+def repair_claims(claims: DataFrame, edges: DataFrame, solved: DataFrame) -> DataFrame:
+    """A valid and stable matching for every claim and market that it names.
+
+    Sound claims keep their pairs. All others get ``solved``, the stable matching of their market, so that one
+    solve serves every claim on it. ``kept`` marks pairs that the claim had.
+    """
+    named = claims.select("claim_id", "market_id", F.col("market_id").alias("judged_in")).distinct()
+    pairs = C.claimed_pairs(claims).withColumn("judged_in", F.col("market_id"))
+    matching, pair = ["claim_id", "judged_in"], ["proposer_id", "acceptor_id"]
+    unlisted = pairs.join(edges, ["market_id", *pair], "left_anti").select(*matching)
+    double = [pairs.groupBy(*matching, side).count().where("count > 1").select(*matching) for side in pair]
+    # The pairs' own edges have all ranks that a claim without unlisted pairs needs.
+    side = lambda owner, candidate, rank: edges.select(
+        "market_id", F.col(owner).alias("owner_id"), F.col(candidate).alias("candidate_id"), F.col(rank).alias("rank")
+    )
+    lists = side(*pair, "p_rank"), side(*reversed(pair), "a_rank")
+    blocking = A.blocking_pairs(pairs, edges, *lists, matching, "market_id").select(*matching)
+    empty = named.join(pairs, matching, "left_anti").select(*matching)
+    unsound = reduce(DataFrame.unionByName, [unlisted, *double, blocking, empty]).distinct()
+    sound = pairs.join(unsound, matching, "left_anti").select("claim_id", "market_id", *pair, F.lit(True).alias("kept"))
+    new = named.join(unsound, matching).select("claim_id", "market_id").join(solved, "market_id")
+    had = pairs.select("claim_id", "market_id", *pair, F.lit(True).alias("had"))
+    new = new.join(had, ["claim_id", "market_id", *pair], "left")
+    return sound.unionByName(
+        new.select("claim_id", "market_id", *pair, F.coalesce("had", F.lit(False)).alias("kept"))
+    )
+
+
+def repair_claimed_matchings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every submitted matching made valid and stable; those that already are stay as they are."""
+    edges, res = LF.solve_markets(spark, LF.parsed(spark, data_dir), KIRALY)
+    return repair_claims(load(spark, data_dir), edges, res.pairs)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiematch.operators import prefs as P
 from tiematch.operators import solvers as SV
 from tiematch.operators.audit import verify_solution
-from tiematch.session import new_work_dir, read_table
+from tiematch.session import new_work_dir, read_table, written_once
 from tiematch.sources import list_files as L
 from tiematch.sources.writers import canonical_lines, write_lines_per_file, write_matching
 
@@ -143,7 +143,10 @@ def add_random_ties(spark: SparkSession, data_dir: str, pt: float = 0.2, seed: i
     return P.add_ties(parsed(spark, data_dir), SIDES, pt, seed)
 
 
-def _solve_markets(spark, entries, algorithm, num_partitions=None):
+def solve_markets(
+    spark: SparkSession, entries: DataFrame, algorithm: str, num_partitions: int | None = None
+) -> tuple[DataFrame, SV.MatchResult]:
+    """The edges of parsed lists, saved once, and their matching."""
     edges = edges_of(entries)
     e_dir = new_work_dir(spark, "edges")
     edges.write.parquet(e_dir)
@@ -164,11 +167,12 @@ def run_list_files(
     on the mutual edges, verifies validity and stability per market, and with
     ``out_dir`` writes ``(proposer,acceptor)`` text lines per market plus the
     quarantine and the verdicts. Returns a dict of DataFrames (``pairs``,
-    ``verdict``, ``quarantine``) and the solve time in seconds.
+    ``verdict`` with the rounds and solve time of each market, ``quarantine``) and
+    the whole solve time in seconds.
     """
     entries = L.read_pref_lines(list_lines)
     t0 = time.time()
-    edges, res = _solve_markets(spark, entries, algorithm, num_partitions)
+    edges, res = solve_markets(spark, entries, algorithm, num_partitions)
     solve_seconds = time.time() - t0
     markets = entries.select("market_id").distinct()
     verdict = verify_solution(res.pairs, edges, KEYS, markets).join(res.market_rounds, KEYS, "left")
@@ -191,6 +195,31 @@ def match_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_list_files(spark, load(spark, data_dir), SV.KIRALY)["pairs"]
 
 
+def run_recoverable(spark: SparkSession, list_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Match every market in a run that may be killed at any moment and started again.
+
+    Start it with the same ``out_dir`` until it ends. The edges are saved once, the solver's state every
+    16 rounds, and the ``(proposer,acceptor)`` lines of each market go to the one folder under ``pairs``
+    that Spark has marked with ``_SUCCESS``; what a killed start left behind has no such mark. Returns
+    one row per market with edges: their number, the matching's size, the rounds, the verdict and the
+    milliseconds of solving over all starts.
+    """
+    edges = spark.read.parquet(
+        written_once(spark, f"{out_dir}/edges", lambda path: edges_of(L.read_pref_lines(list_lines)).write.parquet(path))
+    )
+    res = SV.solve_or_resume(edges, f"{out_dir}/solve", algorithm=SV.KIRALY, keys=KEYS)
+    written_once(spark, f"{out_dir}/pairs", lambda path: write_matching(res.pairs, path, KEYS))
+    verdict = verify_solution(res.pairs, edges, KEYS).join(res.market_rounds, KEYS)
+    return edges.groupBy(*KEYS).agg(F.count("*").alias("edges")).join(verdict, KEYS).select(
+        *KEYS, "edges", F.col("pairs").alias("matching_size"), "rounds", F.col("verdict").alias("verified"), "solve_ms"
+    )
+
+
+def recoverable_market_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match all list-file markets; with ``out_dir``, a killed run continues from its last save."""
+    return run_recoverable(spark, load(spark, data_dir), out_dir or new_work_dir(spark, "market-run"))
+
+
 def gale_shapley_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gale-Shapley matching of every list-file market (the pairs)."""
     return run_list_files(spark, load(spark, data_dir), SV.GALE_SHAPLEY)["pairs"]

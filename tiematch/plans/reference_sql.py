@@ -129,10 +129,6 @@ _CLAIM_CTES = """
 pv AS (SELECT DISTINCT claim_id, market_id, proposer_id, acceptor_id FROM claimed_pairs WHERE view = 'proposer'),
 pp AS (SELECT * FROM pv WHERE acceptor_id IS NOT NULL)"""
 
-DOUBLE_BOOKED_ACCEPTORS_SQL = f"""WITH {_CLAIM_CTES}
-SELECT claim_id, market_id, acceptor_id, count(*) AS proposers, list_sort(list(proposer_id)) AS proposer_ids
-FROM pp GROUP BY ALL HAVING count(*) >= 2"""
-
 RENDER_MATCHING_LINES_SQL = f"""WITH {_CLAIM_CTES}
 SELECT DISTINCT claim_id, '(' || proposer_id || ',' || acceptor_id || ')' AS line FROM pp"""
 
@@ -146,6 +142,12 @@ LEFT JOIN parsed w ON w.side = 'women' AND w.market_id = pp.market_id AND w.owne
 _ONE_MARKET_CTE = """
 claim_rows AS (SELECT claim_id, view, proposer_id, acceptor_id,
   first_value(market_id) OVER (PARTITION BY claim_id ORDER BY submitted_at, market_id) AS market_id FROM claimed_pairs)"""
+
+DOUBLE_BOOKED_ACCEPTORS_SQL = f"""WITH {_ONE_MARKET_CTE}
+SELECT claim_id, market_id, acceptor_id, count(*) AS proposers, list_sort(list(proposer_id)) AS proposer_ids
+FROM (SELECT DISTINCT claim_id, market_id, proposer_id, acceptor_id FROM claim_rows
+      WHERE view = 'proposer' AND acceptor_id IS NOT NULL)
+GROUP BY ALL HAVING count(*) >= 2"""
 _AUDIT_CTES = f"{_ONE_MARKET_CTE}, {_CLAIM_CTES.replace('claimed_pairs', 'claim_rows')}"
 
 _INVALID_CTE = """

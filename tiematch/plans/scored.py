@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tiematch.operators import prefs as P
 from tiematch.operators import solvers as SV
 from tiematch.operators.audit import blocking_pairs_of_solution, verify_solution
+from tiematch.operators.max_matching import maximum_matching
 from tiematch.session import new_work_dir, read_table
 from tiematch.sources import scores as S
 
@@ -198,6 +199,22 @@ def matching_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matching_size_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kiraly's matching size per market against the largest one-to-one matching its edges allow."""
+    res = solve_scored(spark, data_dir, SV.KIRALY)
+    pairs = res.pairs
+    largest = maximum_matching(edges_of(ranked(spark, data_dir)), pairs, KEYS)
+    size = pairs.groupBy("market_id").agg(F.count("*").alias("size"))
+    ceiling = largest.groupBy("market_id").agg(F.count("*").alias("ceiling"))
+    return size.join(ceiling, "market_id").select(
+        "market_id",
+        "size",
+        "ceiling",
+        (F.col("size") / F.col("ceiling")).alias("quality"),
+        (F.col("size") == F.col("ceiling")).alias("optimal"),
+    )
+
+
 def compare_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gale-Shapley against Kiraly per market with edges: sizes, rounds and the gain."""
     scores = load(spark, data_dir)
@@ -230,6 +247,69 @@ def compare_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partner_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Participants whose partner differs between two matchings (market_id, proposer_id, acceptor_id).
+
+    ``change`` is gained, lost or moved; who has no partner before and after, or the same one, gives no row.
+    """
+
+    def partners(pairs: DataFrame, name: str) -> DataFrame:
+        side = lambda s, owner, partner: pairs.select(
+            "market_id", F.lit(s).alias("side"), F.col(owner).alias("owner_id"), F.col(partner).alias(name)
+        )
+        return side(S.PROPOSER, "proposer_id", "acceptor_id").unionByName(side(S.ACCEPTOR, "acceptor_id", "proposer_id"))
+
+    own = ["market_id", "side", "owner_id"]
+    both = partners(old, "old_partner_id").join(partners(new, "new_partner_id"), own, "full")
+    change = F.when(F.col("old_partner_id").isNull(), "gained").when(F.col("new_partner_id").isNull(), "lost").otherwise("moved")
+    same = F.col("old_partner_id").eqNullSafe(F.col("new_partner_id"))
+    return both.where(~same).select(*own, "old_partner_id", "new_partner_id", change.alias("change"))
+
+
+def match_changes(
+    spark: SparkSession, data_dir: str, since: str = "2026-07-01 00:00:00 UTC", out_dir: str | None = None
+) -> DataFrame:
+    """Who has another partner than before the scores recorded from ``since`` on.
+
+    Only markets with such scores are matched twice. The new matching of all markets is written as
+    Parquet to ``out_dir``, by default a new folder under the session's checkpoint folder.
+    """
+    scores = load(spark, data_dir)
+    earlier = F.col("recorded_at") < F.lit(since).cast("timestamp")
+    changed = scores.where(~earlier).select("market_id").distinct()
+    new = SV.solve(edges_of(S.rank_scores(scores)), SV.KIRALY, keys=KEYS).pairs
+    out_dir = out_dir or new_work_dir(spark, "matching")
+    new.write.mode("errorifexists").parquet(out_dir)
+    before = scores.where(earlier).join(changed, "market_id", "left_semi")
+    old = SV.solve(edges_of(S.rank_scores(before)), SV.KIRALY, keys=KEYS).pairs
+    return partner_changes(old, spark.read.parquet(out_dir).join(changed, "market_id", "left_semi"))
+
+
+def list_extension_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates who would take an unmatched participant at once if it only listed them.
+
+    They list the participant, are not listed by it, and have no partner or a worse-ranked one.
+    """
+    lists = ranked(spark, data_dir)
+    held = SV.solve(edges_of(lists), SV.KIRALY, keys=KEYS).held
+    other = F.when(F.col("side") == S.PROPOSER, S.ACCEPTOR).otherwise(S.PROPOSER)
+    side = lambda s, owner, rank: held.select("market_id", F.lit(s).alias("side"), F.col(owner).alias("owner_id"), F.col(rank).alias("held"))
+    matched = side(S.PROPOSER, "proposer_id", "p_rank").unionByName(side(S.ACCEPTOR, "acceptor_id", "a_rank"))
+    own = ["market_id", "side", "owner_id"]
+    unmatched = lists.select(*own).distinct().join(matched, own, "left_anti")
+    # Each entry as an offer to the one it names, with what its owner holds now.
+    offers = lists.where("candidate_id IS NOT NULL").join(matched, own, "left").where("held IS NULL OR rank < held")
+    offers = offers.select(
+        "market_id",
+        other.alias("side"),
+        F.col("candidate_id").alias("owner_id"),
+        F.col("owner_id").alias("candidate_id"),
+        F.col("rank").alias("candidate_rank"),
+        F.col("held").isNull().alias("candidate_free"),
+    )
+    return offers.join(unmatched, own, "left_semi").join(lists, [*own, "candidate_id"], "left_anti")
+
+
 def partner_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each side ranks the partner it got in Kiraly's matching."""
     res = solve_scored(spark, data_dir, SV.KIRALY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,13 @@ def folders_with(spark: SparkSession, pattern: str) -> list[str]:
     return [f.getPath().getParent().toString() for f in found or []]
 
 
+def written_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The complete output under ``folder``; ``write`` makes it, in a new place, if no earlier start did."""
+    if not folders_with(spark, f"{folder}/*/_SUCCESS"):
+        write(f"{folder}/{uuid.uuid4().hex[:12]}")
+    return min(folders_with(spark, f"{folder}/*/_SUCCESS"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
