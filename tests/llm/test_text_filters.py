@@ -150,3 +150,38 @@ def test_empty_tables(spark, odd_docs):
     assert token_counts.count_tokens(none, path).count() == 0
     assert token_files.encode_and_check(none, path).count() == 0
     assert quality_model.score_quality(none, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")).count() == 0
+
+
+def test_constants_that_double_on_every_line():
+    """Made-up source text; copying the constants' values would take 2^100 steps."""
+    lines = ['x0 = "Zk3"', *(f"x{i + 1} = x{i} + x{i}" for i in range(100)), 'password = x100 + "9qL7w!"']
+    text = "\n".join(lines)
+    spans = [text[a:b] for kind, a, b in secrets.secret_spans(text) if kind == "literal"]
+    assert spans == ["Zk3", "9qL7w!"]
+
+
+def test_secret_under_a_very_long_name():
+    text = "password_" + "of_the_server_" * 50 + 'x = "Zk3!9qL7w"'
+    assert [text[a:b] for kind, a, b in secrets.secret_spans(text) if kind == "literal"] == ["Zk3!9qL7w"]
+
+
+def test_plain_secrets_against_brute_force():
+    """Every start and every end is tried, on texts made of pieces of secrets."""
+    rng = random.Random(17)
+    parts = ["password", "API_KEY", "apikey", "token", "Secret", '"', "'", " ", "=", ":", "AKIA", "ABCD1234", "0123456789abcdef", "é", "\n", "a/b+c.d", "%"]
+    plain = {
+        "assign": (r"(?ai:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 8),
+        "access": (r"(AKIA[A-Z0-9]+)", 16),
+        "hex": (r"([0-9a-f]+)", 32),
+    }
+    for _ in range(300):
+        text, want = "".join(rng.choices(parts, k=rng.randint(1, 14))), []
+        for kind, (pattern, least) in plain.items():
+            at = 0
+            while at < len(text):
+                ends = [e for e in range(len(text), at, -1) if re.fullmatch(pattern, text[at:e])]
+                if ends and len(re.fullmatch(pattern, text[at : ends[0]])[1]) >= least:
+                    want.append((kind, at, ends[0]))
+                at = ends[0] if ends else at + 1
+        found = [s for s in secrets.secret_spans(text) if s[0] != "literal"]
+        assert found == sorted(want, key=lambda s: (s[1], secrets.KINDS.index(s[0])))

@@ -55,13 +55,16 @@ _ABOUT_SECRETS = (
 WORDS_ABOUT = re.compile(rf"(?i)(?:[\W_]*(?:{STAND_IN}|{_ABOUT_SECRETS}))+[\W\d_]*")
 
 _SEPARATOR = re.compile(r":=|=>|[:=]")
-_NAME = re.compile(r"""([A-Za-z_$][\w$]*(?:[.-][\w$]+)*)["']?\]?[ \t]*\Z""")
+# A name before its separator, read backwards from there.
+_EMAN = re.compile(r"""[ \t]*\]?["']?([\w$]+(?:[.-][\w$]+)*)""")
+_NAME_START = re.compile("[A-Za-z_$]")
 _TERM = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]+]+))""")
 _PLUS = re.compile(r"[ \t]*\+")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
-_LONGEST_NAME = 128
 
 Literal = tuple[int, int, str]
+# What a name is assigned: literals, and the values of the constants it refers to.
+Value = list["Literal | Value"]
 
 
 def is_sensitive(name: str) -> bool:
@@ -102,33 +105,47 @@ def looks_secret(value: str, quoted: bool = True, chosen: bool = False) -> bool:
     return entropy >= 2.5 and kinds >= 2
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[Literal]]]:
-    """Names with the literals assigned to them; constants stand for their own literals."""
-    constants: dict[str, list[Literal]] = {}
+def assignments(text: str) -> Iterator[tuple[str, Value]]:
+    """Names with the values assigned to them; constants are referred to, not copied."""
+    constants: dict[str, Value] = {}
+    backwards = text[::-1]
     end = 0
     for sep in _SEPARATOR.finditer(text):
         if sep.start() < end:  # inside the literal before
             continue
-        name = _NAME.search(text[max(0, sep.start() - _LONGEST_NAME) : sep.start()])
-        if not name:
+        before = _EMAN.match(backwards, len(text) - sep.start())
+        letters = before and before[1][::-1]
+        if not letters or not (start := _NAME_START.search(letters)):
             continue
-        literals: list[Literal] = []
-        at = sep.end()
+        name, value, at = letters[start.start() :], [], sep.end()
         while term := _TERM.match(text, at):
             k = term.lastindex
             at = term.end()
             if k == 4 and term[4] in constants:
-                literals += constants[term[4]]
+                value.append(constants[term[4]])
             else:
-                literals.append((term.start(k), term.end(k), term[k]))
+                value.append((term.start(k), term.end(k), term[k]))
                 if k < 4:
                     end = at
             if not (plus := _PLUS.match(text, at)):
                 break
             at = plus.end()
-        if literals:
-            constants[name[1]] = literals
-            yield name[1], literals
+        if value:
+            constants[name] = value
+            yield name, value
+
+
+def literals_of(value: Value) -> list[Literal]:
+    """The literals in a value, each once and in order, however often constants repeat them."""
+    found, seen, left = [], set(), [value]
+    while left:
+        part = left.pop()
+        if isinstance(part, tuple):
+            found.append(part)
+        elif id(part) not in seen:
+            seen.add(id(part))
+            left += reversed(part)
+    return list(dict.fromkeys(found))
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
@@ -140,9 +157,10 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         covered = [(a, b) for _, a, b in found]
         extra = set()
-        for name, literals in assignments(text):
+        for name, value in assignments(text):
             if not is_sensitive(name):
                 continue
+            literals = literals_of(value)
             quoted = all(text[a - 1] in "\"'`" for a, _, _ in literals)
             if looks_secret("".join(v for _, _, v in literals), quoted, is_chosen(name)):
                 extra |= {(a, b) for a, b, _ in literals if a < b}
