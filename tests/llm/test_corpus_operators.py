@@ -114,8 +114,8 @@ def test_repeated_lines_against_brute_force(spark):
         same = lambda y: x == y or min(len(x), len(y)) >= 20 and distance_at_most_one(x, y)
         k = next(k for k, y in enumerate(lines) if same(y))
         if x.strip() and k < i:
-            want[divmod(i, 8)] = divmod(k, 8)
-    assert got == want
+            want[divmod(i, 8)] = want.get(divmod(k, 8), divmod(k, 8))  # a line that stays
+    assert got == want and not set(got.values()) & set(got)
     left = {r.doc_id: r.text for r in line_dedup.remove_lines(frame, repeats).collect()}
     assert left == {d: t and "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in want) for d, t in docs}
 
