@@ -44,6 +44,23 @@ def test_written_instances_match_like_the_direct_route(spark, data_root, scratch
     assert run_matching(spark, in_dir=f"{scratch}/import/instances/{folder}")["pairs"].count() in found.values()
 
 
+def test_folder_of_instance_files(spark, scratch):
+    """Made-up instances: two small markets and one with a missing line."""
+    os.makedirs(f"{scratch}/files")
+    texts = {"a": "2 0 0\n1 2\n1 2\n2 1\n1 2\n", "b": "1\n1\n1\n", "short": "2\n1\n1\n1\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/files/{name}", "w") as f:
+            f.write(text)
+    pairs = instances.import_and_match_instances(spark, "", f"{scratch}/out", f"{scratch}/files").collect()
+    found = {(r.instance_id.rsplit("/", 1)[-1], r.proposer_id, r.acceptor_id) for r in pairs}
+    assert found == {("a", 1, 2), ("a", 2, 1), ("b", 1, 1)}
+    verdict = spark.read.parquet(f"{scratch}/out/matching/verdict")
+    assert verdict.where("verdict AND solve_ms > 0 AND rounds > 0").count() == 2
+    sizes = instances.match_benchmark_instances(spark, "", files_dir=f"{scratch}/files").collect()
+    assert sorted(r.matching_size for r in sizes) == [1, 2]
+    assert spark.read.parquet(f"{scratch}/out/instances-rejected").count() == 1
+
+
 def test_huge_header_is_a_wrong_line_count(spark, scratch):
     # Made-up instance files: one declares more lines than a BIGINT can count twice over.
     files = [("bad", "9223372036854775807\n1\n1"), ("good", "1\n1\n1")]

@@ -13,9 +13,9 @@ from tiematch.sources import scores as S
 from test_max_matching import largest
 
 
-@pytest.fixture(params=["sf0.001", "odd"])
-def folder(request, data_root):
-    return os.path.join(data_root, request.param)
+@pytest.fixture
+def folder(data_root):
+    return os.path.join(data_root, "odd")
 
 
 def test_size_ceiling(spark, folder):

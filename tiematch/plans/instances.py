@@ -1,4 +1,4 @@
-"""Jobs over benchmark instance files (the ``instance_files`` table: path, content)."""
+"""Jobs over benchmark instance files: the ``instance_files`` table (path, content) or a folder of files."""
 
 from __future__ import annotations
 
@@ -16,8 +16,9 @@ from tiematch.sources.writers import write_matching
 KEYS = ["instance_id"]
 
 
-def load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "instance_files")
+def load(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """The ``instance_files`` table, or the files in the folder ``files_dir``."""
+    return I.read_instance_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "instance_files")
 
 
 def read_instances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,12 @@ def instance_list_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def convert_benchmark_instances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def convert_benchmark_instances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Each instance as men.list, women.list and config.txt lines; written per instance with ``out_dir``,
     which must not exist yet; rejected instances go to ``<out_dir>-rejected``."""
-    files = load(spark, data_dir)
+    files = load(spark, data_dir, files_dir)
     conv = I.convert_instances(files)
     if out_dir:
         I.write_converted(conv, out_dir)
@@ -66,9 +69,11 @@ def convert_benchmark_instances(spark: SparkSession, data_dir: str, out_dir: str
     return conv
 
 
-def match_benchmark_instances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_benchmark_instances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Kiraly's matching of every valid instance: n, edges, size, rounds and verdict."""
-    files = load(spark, data_dir)
+    files = load(spark, data_dir, files_dir)
     e = I.read_instances(files)
     p = e.where(F.col("side") == "proposer").drop("side", "header")
     a = e.where(F.col("side") == "acceptor").drop("side", "header")
@@ -96,14 +101,16 @@ def match_benchmark_instances(spark: SparkSession, data_dir: str, out_dir: str |
     return out
 
 
-def import_and_match_instances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_and_match_instances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Pairs of every instance, matched from its written list files as any list-file market.
 
-    Writes the list files, rejected instances, rejected lines, verdicts (with size
-    and rounds) and pairs under ``out_dir``, by default a fresh work folder. A malformed
+    Writes the list files, rejected instances, rejected lines, verdicts (with size,
+    rounds and solve time) and pairs under ``out_dir``, by default a fresh work folder. A malformed
     line takes only its owner out.
     """
     out_dir = out_dir or new_work_dir(spark, "import-instances")
-    convert_benchmark_instances(spark, data_dir, f"{out_dir}/instances")
+    convert_benchmark_instances(spark, data_dir, f"{out_dir}/instances", files_dir)
     result = run_list_files(spark, I.read_converted(spark, f"{out_dir}/instances"), out_dir=f"{out_dir}/matching")
     return result["pairs"].withColumnRenamed("market_id", "instance_id")
