@@ -54,11 +54,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tiematch.operators.small_markets import run_rounds
+from tiematch.operators import small_markets
 from tiematch.session import folders_with, new_work_dir, remove_folder
 
 GALE_SHAPLEY = "gale_shapley"
@@ -70,6 +71,9 @@ STAGES = ("done", "small", "large")
 SMALL_MARKET = 250_000
 BLOCK = 16
 
+# Tasks get the code with their work, so workers need not have this package.
+cloudpickle.register_pickle_by_value(small_markets)
+
 EDGE_COLS = ["proposer_id", "acceptor_id", "p_rank", "p_pos", "a_rank", "a_pos"]
 
 
@@ -343,6 +347,7 @@ def _small_block(state: DataFrame, keys: list[str], algorithm: str, k: int, roun
     count = StructType([StructField(c, LongType()) for c in ("round_no", "proposals", "live_edges", "held_edges")])
     schema = StructType([*state.schema, StructField("stage", StringType()), StructField("counts", ArrayType(count))])
     # Work follows the bids, not the bytes, so the number of tasks is set here.
+    run_rounds = small_markets.run_rounds
     tasks = state.repartition(4 * spark.sparkContext.defaultParallelism, *keys)
     done = tasks.groupBy(*keys).applyInPandas(lambda edges: run_rounds(edges, kiraly, k, rounds), schema)
     folders = _write_by_stage(done, path)
