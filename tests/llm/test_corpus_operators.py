@@ -1,5 +1,6 @@
 """SimHash groups, source mix, line deduplication, URL filter and decontamination on small tables."""
 
+import math
 import random
 
 import numpy as np
@@ -123,6 +124,7 @@ def test_repeated_lines_against_brute_force(spark):
 def test_urls(spark):
     urls = [None, "no scheme", "HTTP://A.Example.NET/en/x?q", "http://x.net", "http://x.net/", "https://a.org/fr/1#f", "http://example.com/de/", "http://notexample.com/de/"]
     urls += ["http://www.freebets.com/a", "http://good.com/a/b"] + [f"http://site{i}.com/news" for i in range(20)]
+    urls += [f"http://{name}-bets.com/news" for name in ("best", "top", "my", "go", "all")]
     html = "<p>free bets and good news on this site, free news</p>"
     pages = spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id bigint, url string, html string")
     got = [tuple(r)[1:5] for r in url_filter.judge_urls(pages).orderBy("page_id").collect()]
@@ -150,6 +152,33 @@ def test_urls_with_long_varied_paths(spark):
     assert blocked >= set(range(86)) and len(blocked) <= 86 + 8
 
 
+def test_terms_inside_longer_names_block_nothing(spark):
+    hosts = ["middlesex.edu", "sloan.org", "soundtrack.com", "essex.org", "cheap-pills.com"]
+    pages = [(i, f"http://{h}/a", "<p>es and cheap pills</p>") for i, h in enumerate(hosts)]
+    pages.append((5, "http://long.com/" + "pills" * 4000, None))
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    assert [r.verdict for r in got.orderBy("page_id").collect()][:5] == ["allow"] * 4 + ["block"]
+
+
+def test_splits_against_all_splits():
+    """The cheapest of all ways to cut a name into known words, on random names and vocabularies."""
+    rng = random.Random(3)
+
+    def splits(name, counts):
+        if not name:
+            return [(0.0, [])]
+        heads = [name[:k] for k in range(1, len(name) + 1) if name[:k] in counts]
+        return [(math.log(999 / counts[h]) + c, [h, *rest]) for h in heads for c, rest in splits(name[len(h) :], counts)]
+
+    for _ in range(300):
+        name = "".join(rng.choices("ab", k=rng.randint(1, 9)))
+        counts = {"".join(rng.choices("ab", k=rng.randint(1, 4))): rng.randint(1, 900) for _ in range(6)}
+        pieces = [(i, len(w), n) for w, n in counts.items() for i in range(len(name)) if name.startswith(w, i)]
+        got, ways = url_filter.split_name(name, pieces, 999), splits(name, counts)
+        cost = sum(math.log(999 / counts[w]) for w in got) if ways else None
+        assert "".join(got) == name and (math.isclose(cost, min(ways)[0]) if ways else got == [name])
+
+
 def test_words_in_names():
     counts = {"free": 50, "bets": 10, "be": 90, "f": 5}
     pieces = [(i, len(w), n) for w, n in counts.items() for i in range(8) if "freebets"[i:].startswith(w)]

@@ -1,12 +1,14 @@
 """Allow or block web addresses: by rules, else by the words in them.
 
 Names in addresses run words together (``freebets``). A unigram model of the words
-on the pages themselves splits them by the Viterbi algorithm. A multinomial naive
-Bayes model then scores the words of host and path. Its first labels come from a
-short list of terms for unwanted sites: hosts with such a word are examples to
-block, all others to allow; the model extends this to words that go with them. The
-examples themselves are blocked whatever else their addresses say, unless a rule
-allows them.
+on the pages themselves splits them by the Viterbi algorithm, but only into words
+that stand on the pages: a name that such words don't cover whole (``sloan``) stays
+one word. A multinomial naive Bayes model then scores the words of host and path.
+
+Its first labels come from a short list of terms for unwanted sites. An
+address with a term as a whole name of its host (``free-bets``, not ``freebets``) is an
+example to block, and each term counts once more as such; all others are examples to
+allow. The score alone decides, for the examples too, unless a rule fits.
 
 A word's odds compare how often it stands in each class with how often it would if
 it were as common there as in all addresses, with one more of both. That a word is
@@ -14,8 +16,8 @@ missing from the examples to block says nothing where less than one was to be
 expected. So ordinary words count for next to nothing, however few the examples.
 
 An address without ``://`` (or NULL) has an empty host and path, matches no rule and
-is judged by the prior alone. Repeated pages are each judged; empty tables give
-no row.
+is judged by the prior alone. Names may have any length. Repeated pages are each
+judged; empty tables give no row; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ UNWANTED = [
     "adult", "ads", "bet", "bets", "casino", "escort", "gambling", "jackpot", "loan", "loans", "pharma", "pills",
     "poker", "porn", "sex", "slots", "spam", "track", "tracker", "viagra", "warez", "xxx",
 ]
-LONGEST_WORD = 24
+# Letters of the words that a longer name may be split into. A name as a whole may be a word of any length.
+SHORTEST_PART, LONGEST_PART = 3, 24
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -57,18 +60,17 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
 
 
 def split_name(name: str, pieces: list[tuple[int, int, int]], total: int) -> list[str]:
-    """The likeliest split of a name, from (start, length, count) of the known words in it.
-
-    Unknown characters are possible at a cost far above that of any word.
-    """
-    unknown = math.log(total + 1) + 3
+    """The likeliest split of a name into known words, given as (start, length, count); the name itself if none covers it."""
     ends: dict[int, list[tuple[int, float]]] = {}
     for start, length, count in pieces:
         ends.setdefault(start + length, []).append((start, math.log(total / count)))
-    best = [(0.0, 0)]
-    for end in range(1, len(name) + 1):
-        ways = [(best[end - 1][0] + unknown, end - 1), *((best[s][0] + cost, s) for s, cost in ends.get(end, []))]
-        best.append(min(ways))
+    best: dict[int, tuple[float, int]] = {0: (0.0, 0)}
+    for end in sorted(ends):
+        ways = [(best[start][0] + cost, start) for start, cost in ends[end] if start in best]
+        if ways:
+            best[end] = min(ways)
+    if len(name) not in best:
+        return [name]
     words, end = [], len(name)
     while end:
         start = best[end][1]
@@ -78,24 +80,32 @@ def split_name(name: str, pieces: list[tuple[int, int, int]], total: int) -> lis
 
 
 def word_counts(pages: DataFrame) -> DataFrame:
-    """How often each word of letters stands in the visible text of the pages; the listed terms count as known."""
+    """How often each word of letters stands in the visible text of the pages."""
     text = F.lower(F.regexp_replace(F.col("html"), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;|[\d\p{Punct}]", " "))
-    seen = pages.select(F.explode(words_of(text)).alias("word")).where(F.length("word") <= LONGEST_WORD)
-    seen = seen.groupBy("word").agg(F.count("*").alias("n"))
-    known = pages.sparkSession.createDataFrame([(w, 1000) for w in UNWANTED], "word string, n bigint")
-    return seen.unionByName(known).groupBy("word").agg(F.sum("n").alias("n"))
+    return pages.select(F.explode(words_of(text)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+
+
+def name_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All parts of each name that may be words, and the name itself."""
+    for batch in batches:
+        for key, name in zip(batch.column("name_id").to_pylist(), batch.column("name").to_pylist()):
+            size = len(name)
+            spans = [(i, k) for i in range(size) for k in range(SHORTEST_PART, min(LONGEST_PART, size - i) + 1) if k < size]
+            starts, lengths = zip((0, size), *spans)
+            words = [name[i : i + k] for i, k in zip(starts, lengths)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * len(words)), pa.array(starts), pa.array(lengths), pa.array(words)],
+                ["name_id", "start", "length", "word"],
+            )
 
 
 def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
     """``name`` and ``words`` for different names of letters, each looked up by all its parts."""
     counts = save(counts, "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 1
-    parts = F.expr(
-        "flatten(transform(sequence(1, length(name)), i -> transform(sequence(1,"
-        f" least({LONGEST_WORD}, length(name) - i + 1)), k -> struct(i - 1 AS start, k AS length, substr(name, i, k) AS word))))"
-    )
-    found = names.where("name <> ''").select("name", F.inline(parts)).join(counts, "word")
-    found = names.join(found.groupBy("name").agg(F.collect_list(F.struct("start", "length", "n")).alias("p")), "name", "left")
+    names = save(names.withColumn("name_id", F.monotonically_increasing_id()), "different-names")
+    parts = names.mapInArrow(name_parts, "name_id bigint, start bigint, length bigint, word string")
+    found = parts.join(counts, "word").groupBy("name_id").agg(F.collect_list(F.struct("start", "length", "n")).alias("p"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +115,7 @@ def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(words, pa.list_(pa.string()))], ["name", "words"])
 
-    return found.select("name", "p").mapInArrow(run, "name string, words array<string>")
+    return names.join(found, "name_id", "left").select("name", "p").mapInArrow(run, "name string, words array<string>")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -116,28 +126,25 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     # Names of the host without its last label, and of the path; numbers say nothing about a site.
     names = F.split(F.concat_ws("/", F.regexp_replace("host", r"\.?[^.]*$", ""), F.lower("path")), r"[^\p{L}]+")
     hosts = F.split(F.regexp_replace("host", r"\.?[^.]*$", ""), r"[^\p{L}]+")
-    named = urls.select("id", F.explode(F.array_distinct(names)).alias("name"), hosts.alias("hosts")).where("name <> ''")
-    named = named.select("id", "name", F.array_contains("hosts", F.col("name")).alias("in_host"))
+    urls = save(urls.withColumn("bad", F.arrays_overlap(hosts, F.array(*map(F.lit, UNWANTED)))), "labelled-urls")
+    named = urls.select("id", "bad", F.explode(F.array_distinct(names)).alias("name")).where("name <> ''")
     split = save(segment(named.select("name").distinct(), word_counts(pages)), "names")
-    tokens = save(named.join(split, "name").select("id", "in_host", F.explode("words").alias("word")), "url-words")
-    bad = tokens.groupBy("id").agg(F.bool_or(F.col("in_host") & F.col("word").isin(UNWANTED)).alias("bad"))
-    labelled = tokens.join(bad, "id")
-    weights = save(
-        labelled.groupBy("word").agg(F.count_if("bad").alias("b"), F.count_if(~F.col("bad")).alias("g")), "url-word-counts"
-    )
-    n = weights.agg(F.sum("b").alias("b"), F.sum("g").alias("g")).first()
-    u = urls.count()
-    blocked = bad.where("bad").count()
-    prior = math.log((blocked + 1) / (u - blocked + 1))
-    share = (F.col("b") + F.col("g")) / F.lit(max(1, (n["b"] or 0) + (n["g"] or 0)))
-    excess = {k: F.log((F.col(k) + 1) / (share * F.lit(n[k] or 0) + 1)) for k in "bg"}
-    unseen = (F.col("b") == 0) & (share * F.lit(n["b"] or 0) < 1)
+    tokens = save(named.join(split, "name").select("id", "bad", F.explode("words").alias("word")), "url-words")
+    counted = tokens.groupBy("word").agg(F.count_if("bad").alias("b"), F.count_if(~F.col("bad")).alias("g"))
+    weights = save(counted, "url-word-counts")
+    n = weights.agg(F.coalesce(F.sum("b"), F.lit(0)).alias("b"), F.coalesce(F.sum("g"), F.lit(0)).alias("g")).first()
+    labels = urls.agg(F.count_if("bad").alias("b"), F.count_if(~F.col("bad")).alias("g")).first()
+    prior = math.log((labels["b"] + 1) / (labels["g"] + 1))
+    share = (F.col("b") + F.col("g")) / F.lit(max(1, n["b"] + n["g"]))
+    seen = {"b": F.col("b") + F.col("word").isin(UNWANTED).cast("int"), "g": F.col("g")}
+    excess = {k: F.log((seen[k] + 1) / (share * F.lit(n[k]) + 1)) for k in "bg"}
+    unseen = (seen["b"] == 0) & (share * F.lit(n["b"]) < 1)
     odds = F.when(unseen, 0.0).otherwise(excess["b"] - excess["g"])
     scores = tokens.join(weights.select("word", odds.alias("odds")), "word").groupBy("id").agg(F.sum("odds").alias("s"))
-    judged = urls.join(scores, "id", "left").join(bad, "id", "left").withColumn("score", F.coalesce("s", F.lit(0.0)) + prior)
+    judged = urls.join(scores, "id", "left").withColumn("score", F.coalesce("s", F.lit(0.0)) + prior)
     judged = judged.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
     listed = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
-    verdict = F.coalesce(listed, F.when(F.col("bad") | (F.col("score") > 0), "block").otherwise("allow"))
+    verdict = F.coalesce(listed, F.when(F.col("score") > 0, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
