@@ -7,7 +7,9 @@ numbers the entries 1..k in list order. An owner with an empty list keeps one
 row whose candidate, rank and pos are NULL, so rosters survive every step.
 
 Every operator here is a plain DataFrame transformation: joins on full keys,
-windows partitioned by one list, and aggregates with map-side combining.
+windows partitioned by one list, and aggregates with map-side combining. Lists that
+come as one line or one array fit into a task; those gathered from rows may not, and
+are ranked by ``long_lists``.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiematch.functions.draws import uniform
+from tiematch.operators.long_lists import rank_lists
 
 PREF_STRUCT = "array<struct<rank:bigint,candidate_id:bigint>>"
 
@@ -29,29 +32,21 @@ def _keys(keys: Sequence[str] | str) -> list[str]:
 def rank_prefs(
     rows: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[Column],
-    score_col: str | None = None,
+    value: str,
+    descending: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Rank scored rows per owner: ``rank`` is the dense rank by ``order_by`` (ties share
-    it) and ``pos`` the row number by ``order_by`` then ``candidate_id``.
+    """Rank valued rows per owner: ``rank`` is the dense rank by ``value`` (ties share
+    it) and ``pos`` the row number by ``value`` then ``candidate_id``.
 
-    ``rows`` holds ``keys..., owner_id, candidate_id`` (and whatever ``order_by``
-    reads). Rows with a NULL candidate are owners without entries and keep NULL
-    rank and pos.
+    ``rows`` holds ``keys..., owner_id, candidate_id`` and ``value``, which is kept.
+    Rows with a NULL candidate are owners without entries and keep NULL rank and
+    pos. ``counted``: see :func:`tiematch.operators.long_lists.rank_lists`.
     """
-    keys = _keys(keys)
-    owner = Window.partitionBy(*keys, "owner_id")
-    ordered = owner.orderBy(*order_by)
-    by_pos = owner.orderBy(*order_by, F.col("candidate_id").asc())
+    owner = [*_keys(keys), "owner_id"]
     has = F.col("candidate_id").isNotNull()
-    cols = [*keys, "owner_id", "candidate_id"]
-    if score_col:
-        cols.append(score_col)
-    return rows.select(
-        *cols,
-        F.when(has, F.dense_rank().over(ordered)).cast("bigint").alias("rank"),
-        F.when(has, F.row_number().over(by_pos)).cast("bigint").alias("pos"),
-    )
+    ranked = rank_lists(rows.select(*owner, "candidate_id", value), owner, value, descending, counted)
+    return ranked.withColumns({c: F.when(has, F.col(c)) for c in ("rank", "pos")})
 
 
 def with_roster(entries: DataFrame, roster: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,15 +102,7 @@ def mirror(prefs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("owner_id").alias("candidate_id"),
         F.col("rank").alias("given_rank"),
     )
-    owner = Window.partitionBy(*keys, "owner_id")
-    return rev.select(
-        *keys,
-        "owner_id",
-        "candidate_id",
-        "given_rank",
-        F.dense_rank().over(owner.orderBy("given_rank")).cast("bigint").alias("rank"),
-        F.row_number().over(owner.orderBy("given_rank", "candidate_id")).cast("bigint").alias("pos"),
-    )
+    return rank_lists(rev, [*keys, "owner_id"], "given_rank")
 
 
 def add_ties(prefs: DataFrame, keys: Sequence[str], pt: float | Column, seed) -> DataFrame:

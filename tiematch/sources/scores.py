@@ -60,13 +60,13 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     (score descending, candidate_id). An owner without entries keeps one row
     with NULL candidate, score, rank and pos.
     """
-    return rank_current(latest_scores(scores), roster(scores))
+    return rank_current(latest_scores(scores), roster(scores), scores)
 
 
-def rank_current(current: DataFrame, owners: DataFrame) -> DataFrame:
+def rank_current(current: DataFrame, owners: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Rank a table of current scores, adding NULL rows for roster owners without entries."""
     ranked = rank_prefs(
-        current.select(*ENTRY, "score"), ["market_id", "side"], [F.col("score").desc()], "score"
+        current.select(*ENTRY, "score"), ["market_id", "side"], "score", descending=True, counted=counted
     )
     missing = owners.select(*OWNER).distinct().join(
         current.select(*OWNER).distinct(), OWNER, "left_anti"
