@@ -10,6 +10,7 @@ from tiematch.operators import solvers as SV
 from tiematch.operators.audit import verify_solution
 from tiematch.plans.list_files import run_list_files
 from tiematch.session import new_work_dir, read_table
+from tiematch.sources import instance_lines as L
 from tiematch.sources import instances as I
 from tiematch.sources.writers import write_matching
 
@@ -72,14 +73,23 @@ def convert_benchmark_instances(
 def match_benchmark_instances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Kiraly's matching of every valid instance: n, edges, size, rounds and verdict."""
-    files = load(spark, data_dir, files_dir)
-    e = I.read_instances(files)
+    """Kiraly's matching of every valid instance: n, edges, size, rounds and verdict.
+
+    A file in ``files_dir`` may be of any size: many tasks parse it.
+    """
+    if files_dir:
+        lines = L.number_lines(spark, files_dir)
+        judged = L.judge_lines(spark, files_dir, lines)
+        e = L.read_entries(lines, judged)
+    else:
+        files = load(spark, data_dir)
+        judged = I.judge_instances(files)
+        e = I.read_instances(files)
     p = e.where(F.col("side") == "proposer").drop("side", "header")
     a = e.where(F.col("side") == "acceptor").drop("side", "header")
     edges = P.mutual_edges(p, a, KEYS)
     res = SV.solve(edges, SV.KIRALY, keys=KEYS)
-    head = I.judge_instances(files).where("valid").select("instance_id", "n")
+    head = judged.where("valid").select("instance_id", "n")
     verdict = verify_solution(res.pairs, edges, KEYS, head.select("instance_id"))
     n_edges = edges.groupBy("instance_id").agg(F.count("*").alias("edges"))
     out = (
@@ -97,7 +107,7 @@ def match_benchmark_instances(
     )
     if out_dir:
         write_matching(res.pairs, f"{out_dir}/pairs", KEYS)
-        I.rejected_instances(files).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+        judged.where("NOT valid").select("instance_id", "reason").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return out
 
 

@@ -6,7 +6,7 @@ are split at LF, a trailing CR is dropped, white space is trimmed and empty line
 are ignored. Each file is one row (``path, content``), judged whole: an instance
 with a bad header, another line count or a malformed list line is rejected with
 a reason and yields no entries. Files are independent, so the work spreads across
-files; one huge market is better supplied in the list-file layout.
+files; ``instance_lines`` reads files that are too large for one row.
 """
 
 from __future__ import annotations
@@ -26,48 +26,46 @@ def read_instance_files(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
-def _clean_lines(content: Column) -> Column:
-    lines = F.transform(
-        F.split(content, "\n"),
-        lambda x: F.regexp_replace(F.regexp_replace(x, "\r$", ""), f"^{WS_CLASS}+|{WS_CLASS}+$", ""),
-    )
-    return F.filter(lines, lambda x: x != F.lit(""))
+def clean_line(line: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
 
 
-def _line_ok(line: Column) -> Column:
+def line_is_valid(line: Column) -> Column:
     toks = split_tokens(line)
-    return F.forall(toks, token_is_valid) & ~F.coalesce(F.try_element_at(toks, F.lit(1)).startswith("-"), F.lit(False))
+    ok = F.forall(toks, token_is_valid) & ~F.coalesce(F.try_element_at(toks, F.lit(1)).startswith("-"), F.lit(False))
+    return F.coalesce(ok, F.lit(False))
+
+
+def with_verdict(judged: DataFrame, bad_line: Column) -> DataFrame:
+    """Add n, pi_pct, pt_pct, reason, valid and format_ok to rows with ``header`` and ``body_lines``."""
+    tokens = split_tokens(F.col("header"))
+    number = lambda i: digits_value(F.try_element_at(tokens, F.lit(i)))
+    judged = judged.withColumns({"n": F.when(number(1) >= 1, number(1)), "pi_pct": number(2), "pt_pct": number(3)})
+    reason = (
+        F.when(F.col("n").isNull(), F.lit("header"))
+        .when(F.expr("body_lines % 2 <> 0 OR body_lines div 2 <> n"), F.lit("line_count"))
+        .when(bad_line, F.lit("bad_line"))
+    )
+    judged = judged.withColumn("reason", reason)
+    return judged.withColumn("valid", F.col("reason").isNull()).withColumn(
+        "format_ok", F.col("reason").isNull() | (F.col("reason") == "bad_line")
+    )
 
 
 def judge_instances(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """One row per file: instance_id, header, n, pi_pct, pt_pct, body (array of lines),
     body_lines, format_ok (header and line count), valid and reason."""
-    lines = _clean_lines(F.col(content_col))
+    lines = F.filter(F.transform(F.split(F.col(content_col), "\n"), clean_line), lambda x: x != F.lit(""))
     j = files.select(F.col(path_col).alias("instance_id"), lines.alias("lines"))
-    head = F.try_element_at("lines", F.lit(1))
-    htoks = split_tokens(head)
-    n = digits_value(F.try_element_at(htoks, F.lit(1)))
     j = j.select(
         "instance_id",
-        head.alias("header"),
-        F.when(n >= 1, n).alias("n"),
-        digits_value(F.try_element_at(htoks, F.lit(2))).alias("pi_pct"),
-        digits_value(F.try_element_at(htoks, F.lit(3))).alias("pt_pct"),
+        F.try_element_at("lines", F.lit(1)).alias("header"),
         F.when(F.size("lines") >= 1, F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))
         .otherwise(F.array().cast("array<string>"))
         .alias("body"),
     )
     j = j.withColumn("body_lines", F.size("body").cast("bigint"))
-    bad_line = F.exists("body", lambda x: ~F.coalesce(_line_ok(x), F.lit(False)))
-    reason = (
-        F.when(F.col("n").isNull(), F.lit("header"))
-        .when(F.expr("body_lines % 2 <> 0 OR body_lines div 2 <> n"), F.lit("line_count"))
-        .when(bad_line, F.lit("bad_line"))
-    )
-    j = j.withColumn("reason", reason)
-    return j.withColumn("valid", F.col("reason").isNull()).withColumn(
-        "format_ok", F.col("reason").isNull() | (F.col("reason") == "bad_line")
-    )
+    return with_verdict(j, F.exists("body", lambda x: ~line_is_valid(x)))
 
 
 def instance_headers(files: DataFrame) -> DataFrame:
@@ -82,11 +80,9 @@ def rejected_instances(files: DataFrame) -> DataFrame:
     return judge_instances(files).where(~F.col("valid")).select("instance_id", "reason")
 
 
-def read_instances(files: DataFrame) -> DataFrame:
-    """Entries of valid instances: instance_id, header, side, owner_id, candidate_id, rank, pos."""
-    j = judge_instances(files).where("valid")
-    ex = j.select("instance_id", "header", "n", F.posexplode("body").alias("i", "line"))
-    lists = ex.select(
+def owner_lists(lines: DataFrame) -> DataFrame:
+    """Side, owner and tokens of body lines, given as instance_id, header, n, ``i`` (from 0) and ``line``."""
+    return lines.select(
         "instance_id",
         "header",
         F.when(F.col("i") < F.col("n"), F.lit("proposer")).otherwise(F.lit("acceptor")).alias("side"),
@@ -95,7 +91,13 @@ def read_instances(files: DataFrame) -> DataFrame:
         .alias("owner_id"),
         split_tokens(F.col("line")).alias("tokens"),
     )
-    return entries_from_tokens(lists, INSTANCE_KEYS)
+
+
+def read_instances(files: DataFrame) -> DataFrame:
+    """Entries of valid instances: instance_id, header, side, owner_id, candidate_id, rank, pos."""
+    j = judge_instances(files).where("valid")
+    ex = j.select("instance_id", "header", "n", F.posexplode("body").alias("i", "line"))
+    return entries_from_tokens(owner_lists(ex), INSTANCE_KEYS)
 
 
 def convert_instances(files: DataFrame) -> DataFrame:
