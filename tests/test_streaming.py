@@ -70,3 +70,10 @@ def test_stream_reads_tables_of_many_part_files(spark, data_root, scratch):
     src.repartition(3).write.parquet(f"{scratch}/instance_files.parquet")
     got = J.stream_instance_files(spark, scratch)
     assert canon(got.collect()) == canon(I.read_instances(src).collect()) != []
+
+
+def test_saved_lists_are_not_broadcast(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/lists")
+    joined = spark.range(10).join(J.parsed_lists(spark, f"{tmp_path}/lists"), "id", "left_anti")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
