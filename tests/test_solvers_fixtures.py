@@ -64,3 +64,15 @@ def test_max_rounds_and_resume(spark, edges):
 def test_max_rounds_must_be_positive(edges):
     with pytest.raises(ValueError):
         SV.solve(edges, SV.GALE_SHAPLEY, max_rounds=0)
+
+
+def test_small_markets_run_all_their_rounds_in_one_block(spark):
+    # Everybody agrees who is best, so that each round settles one pair.
+    sides = spark.range(1, 21).withColumnRenamed("id", "proposer_id").crossJoin(spark.range(1, 21).withColumnRenamed("id", "acceptor_id"))
+    edges = sides.selectExpr(
+        "1L AS market_id", "*", "acceptor_id AS p_rank", "acceptor_id AS p_pos", "proposer_id AS a_rank", "proposer_id AS a_pos"
+    )
+    res = SV.gale_shapley(edges)
+    assert res.converged and res.rounds == 20
+    assert [(first, last) for first, last, _ in res.save["blocks"]] == [(-1, 0), (0, 20)]
+    assert {(r.proposer_id, r.acceptor_id) for r in res.pairs.collect()} == {(i, i) for i in range(1, 21)}

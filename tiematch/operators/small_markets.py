@@ -8,24 +8,31 @@ rules are those of the distributed rounds, and so are the results.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+
+COUNTS = ("round_no", "proposals", "live_edges", "held_edges")
 
 
 class SmallMarket:
     """The state of one market between rounds, from its live edges."""
 
-    def __init__(self, edges: pd.DataFrame, kiraly: bool):
+    def __init__(self, edges: pa.Table, kiraly: bool):
+        # Arrays hold plain numbers, a fifth of what lists of Python's integers take.
+        column = lambda name: edges[name].to_numpy()
+        numbers = lambda name: array("q", column(name).astype("int64").tobytes())
         self.kiraly, self.passes = kiraly, 2 if kiraly else 1
-        self.proposer, self.acceptor = edges["proposer_id"].tolist(), edges["acceptor_id"].tolist()
-        self.p_rank, self.p_pos = edges["p_rank"].tolist(), edges["p_pos"].tolist()
-        self.a_rank, self.a_pos = edges["a_rank"].tolist(), edges["a_pos"].tolist()
-        self.struck = edges["struck"].tolist()
-        self.holder = {self.acceptor[e]: e for e, held in enumerate(edges["held"].tolist()) if held}
+        self.proposer, self.acceptor = numbers("proposer_id"), numbers("acceptor_id")
+        self.p_rank, self.p_pos = numbers("p_rank"), numbers("p_pos")
+        self.a_rank, self.a_pos = numbers("a_rank"), numbers("a_pos")
+        self.struck = array("i", column("struck").astype("int32").tobytes())
+        self.holder = {self.acceptor[e]: e for e in np.flatnonzero(column("held")).tolist()}
         self.live = len(self.struck)
         self.queue = defaultdict(list)  # a proposer's live edges, in the order in which it tries them
-        for e in sorted(range(self.live), key=lambda e: (self.struck[e], self.p_pos[e])):
+        for e in np.lexsort((column("p_pos"), column("struck"))).tolist():
             self.queue[self.proposer[e]].append(e)
         matched = {self.proposer[e] for e in self.holder.values()}
         self.bids = self.next_bids(p for p in list(self.queue) if p not in matched)
@@ -82,28 +89,36 @@ class SmallMarket:
         self.bids = self.next_bids(self.proposer[e] for e in lost)
 
 
-def run_rounds(edges: pd.DataFrame, kiraly: bool, first_round: int, rounds: int) -> pd.DataFrame:
-    """The market's live edges after at most ``rounds`` rounds.
+def run_rounds(edges: pa.Table, keys: list[str], kiraly: bool, first_round: int, rounds: int | None) -> pa.Table:
+    """The market's live edges after at most ``rounds`` rounds (None: all), and rows with the counts of its rounds.
 
-    ``counts`` of the first row has (round_no, proposals, live_edges, held_edges) at the start of
-    each round; ``stage`` says whether any edge will still bid.
+    ``stage`` says whether any edge will still bid; it is "counts" for rows that have only the keys and the
+    bids, live and held edges at the start of a round.
     """
     market, counts = SmallMarket(edges, kiraly), []
-    while market.bids and len(counts) < rounds:
+    while market.bids and (rounds is None or len(counts) < rounds):
         counts.append((first_round + len(counts), len(market.bids), market.live, len(market.holder)))
         market.round()
-    held, bids = set(market.holder.values()), set(market.bids)
-    unsure = {e for e in held if market.uncertain(e)}
-    n = range(len(edges))
-    out = edges.assign(
-        struck=market.struck,
-        held=[e in held for e in n],
-        taken=[a in market.holder for a in market.acceptor],
-        uncertain=[e in unsure for e in n],
-        bid=[e in bids for e in n],
-        stage="small" if bids else "done",
-    )
-    out = out[out["struck"] < market.passes].reset_index(drop=True)
-    names = ("round_no", "proposals", "live_edges", "held_edges")
-    out["counts"] = [[dict(zip(names, c)) for c in counts]] + [None] * (len(out) - 1)
-    return out
+
+    def marked(chosen) -> pa.Array:
+        marks = np.zeros(len(edges), bool)
+        marks[list(chosen)] = True
+        return pa.array(marks)
+
+    held = market.holder.values()
+    taken = np.isin(edges["acceptor_id"].to_numpy(), list(market.holder))
+    new = {
+        "struck": pa.array(np.frombuffer(market.struck, "int32")),
+        "held": marked(held),
+        "taken": pa.array(taken),
+        "uncertain": marked(e for e in held if market.uncertain(e)),
+        "bid": marked(market.bids),
+    }
+    state = pa.table({c: new.get(c, edges[c]) for c in edges.column_names})
+    state = state.filter(pa.array(np.frombuffer(market.struck, "int32") < market.passes))
+    state = state.append_column("stage", pa.array(["small" if market.bids else "done"] * len(state), pa.string()))
+    own = {c: pa.array([edges[c][0].as_py()] * len(counts), edges[c].type) for c in keys}
+    told = {c: pa.array([row[i] for row in counts], pa.int64()) for i, c in enumerate(COUNTS)}
+    told = pa.table(own | told | {"stage": pa.array(["counts"] * len(counts), pa.string())})
+    out = pa.concat_tables([state, told], promote_options="default")
+    return out.select([*edges.column_names, "stage", *COUNTS])

@@ -55,9 +55,9 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tiematch.operators import small_markets
 from tiematch.session import folders_with, new_work_dir, remove_folder
@@ -68,7 +68,7 @@ ALGORITHMS = (GALE_SHAPLEY, KIRALY)
 
 # What a market needs next: nothing, rounds inside one task, or distributed rounds.
 STAGES = ("done", "small", "large")
-SMALL_MARKET = 250_000
+SMALL_MARKET = 1_000_000
 BLOCK = 16
 
 # Tasks get the code with their work, so workers need not have this package.
@@ -322,12 +322,13 @@ def _counts(states: dict[int, DataFrame], keys: list[str]) -> DataFrame:
 # Blocks of rounds
 
 
-def _write_by_stage(state: DataFrame, path: str) -> dict[str, str]:
-    """Write ``state`` in one folder for each of its stages; returns those that have rows."""
+def _write_by_stage(state: DataFrame, path: str, *more: Column) -> tuple[dict[str, str], dict]:
+    """Write ``state`` in one folder for each of its stages; returns those that have rows, and what
+    was observed: the rows of each stage, and ``more``."""
     seen = Observation("stages")
     counts = [F.count_if(F.col("stage") == s).alias(s) for s in STAGES]
-    state.observe(seen, *counts).write.mode("errorifexists").partitionBy("stage").parquet(path)
-    return {s: f"{path}/stage={s}" for s in STAGES if seen.get[s]}
+    state.observe(seen, *counts, *more).write.mode("errorifexists").partitionBy("stage").parquet(path)
+    return {s: f"{path}/stage={s}" for s in STAGES if seen.get[s]}, seen.get
 
 
 def _sort_markets(state: DataFrame, keys: list[str], small_market: int, path: str) -> dict[str, str]:
@@ -337,23 +338,24 @@ def _sort_markets(state: DataFrame, keys: list[str], small_market: int, path: st
     map-side, so a huge market costs one partial row per task.
     """
     stage = F.when(~F.bool_or("bid"), "done").when(F.count("*") <= small_market, "small").otherwise("large")
-    return _write_by_stage(state.join(state.groupBy(*keys).agg(stage.alias("stage")), keys), path)
+    return _write_by_stage(state.join(state.groupBy(*keys).agg(stage.alias("stage")), keys), path)[0]
 
 
-def _small_block(state: DataFrame, keys: list[str], algorithm: str, k: int, rounds: int, path: str) -> tuple[dict, str]:
-    """Run up to ``rounds`` rounds of small markets, each inside one task; returns the new state and counts."""
-    spark = state.sparkSession
+def _small_block(
+    state: DataFrame, keys: list[str], algorithm: str, k: int, rounds: int | None, path: str
+) -> tuple[dict, str, int]:
+    """Run up to ``rounds`` rounds of small markets (None: all), each inside one task; returns the new
+    state, counts and the rounds run. One job does it all, as many short blocks may follow each other."""
     kiraly = algorithm == KIRALY
-    count = StructType([StructField(c, LongType()) for c in ("round_no", "proposals", "live_edges", "held_edges")])
-    schema = StructType([*state.schema, StructField("stage", StringType()), StructField("counts", ArrayType(count))])
+    count = [StructField(c, LongType()) for c in small_markets.COUNTS]
+    fields = [StructField(f.name, f.dataType) for f in state.schema]
+    schema = StructType([*fields, StructField("stage", StringType()), *count])
     # Work follows the bids, not the bytes, so the number of tasks is set here.
     run_rounds = small_markets.run_rounds
-    tasks = state.repartition(4 * spark.sparkContext.defaultParallelism, *keys)
-    done = tasks.groupBy(*keys).applyInPandas(lambda edges: run_rounds(edges, kiraly, k, rounds), schema)
-    folders = _write_by_stage(done, path)
-    counts = [spark.read.schema(schema).parquet(f).where("counts IS NOT NULL") for f in folders.values()]
-    reduce(DataFrame.unionByName, counts).select(*keys, F.inline("counts")).write.parquet(f"{path}-counts")
-    return folders, f"{path}-counts"
+    tasks = state.repartition(4 * state.sparkSession.sparkContext.defaultParallelism, *keys)
+    done = tasks.groupBy(*keys).applyInArrow(lambda edges: run_rounds(edges, keys, kiraly, k, rounds), schema)
+    folders, seen = _write_by_stage(done, path, F.max("round_no").alias("last"))
+    return folders, f"{path}/stage=counts", seen["last"] + 1 - k
 
 
 def _save_round(state: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -398,14 +400,14 @@ def _run(
     """Run blocks from a save until no edge bids, or for ``max_rounds`` rounds; returns the last save.
 
     ``own`` are folders that the caller wrote and the first new save replaces. Once only small markets
-    are left, a block has as many rounds as all before it, unless ``save_every`` sets their number.
+    are left, one block runs all their rounds, unless ``save_every`` limits their number.
     """
     run, keys, algorithm = uuid.uuid4().hex[:12], save["keys"], save["algorithm"]
     end = None if max_rounds is None else save["rounds"] + max_rounds
     while (save["small"] or save["large"]) and (end is None or save["rounds"] < end):
         started, k = time.monotonic(), save["rounds"]
-        rounds = save_every or (BLOCK if save["large"] else max(BLOCK, k))
-        rounds = rounds if end is None else min(rounds, end - k)
+        rounds = save_every or (BLOCK if save["large"] else None)
+        rounds = rounds if end is None else min(rounds or end, end - k)
         new = save | {"small": [], "large": [], "done": list(save["done"]), "counts": list(save["counts"])}
         results, ran = [], 0
         if save["large"]:
@@ -414,9 +416,9 @@ def _run(
             results.append(result)
         if save["small"]:
             state = _read_state(spark, save, save["small"])
-            results.append(_small_block(state, keys, algorithm, k, rounds, f"{state_dir}/{run}/small-{k}"))
-            last = spark.read.parquet(results[-1][1]).agg(F.max("round_no")).first()[0]
-            ran = max(ran, last + 1 - k)
+            *result, small_ran = _small_block(state, keys, algorithm, k, rounds, f"{state_dir}/{run}/small-{k}")
+            results.append(result)
+            ran = max(ran, small_ran)
         for folders, counts in results:
             new["counts"].append(counts)
             for stage, folder in folders.items():
@@ -449,7 +451,7 @@ def solve(
     resumed with :func:`resume`. ``state_dir`` defaults to a fresh folder under
     the session's checkpoint folder. ``num_partitions`` repartitions the edges by
     proposer before the first round. Markets with at most ``small_market`` live
-    edges (about 400 bytes each in a task) run their rounds inside one task; 0 distributes all.
+    edges (about 300 bytes each in a task) run their rounds inside one task; 0 distributes all.
     ``save_every`` limits the rounds between two saves.
     """
     if algorithm not in ALGORITHMS:
