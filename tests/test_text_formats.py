@@ -110,3 +110,10 @@ def test_folder_of_instance_files(spark, scratch):
     table = spark.createDataFrame([(r.path, r.content) for r in files.collect()], "path string, content string")
     assert canon(I.read_instances(files).collect()) == canon(I.read_instances(table).collect()) != []
     assert canon(I.convert_instances(files).collect()) == canon(I.convert_instances(table).collect()) != []
+
+
+def test_files_of_one_table_part_are_judged_by_several_tasks(spark):
+    files = spark.createDataFrame([(f"f{i}", "1\n1\n1\n") for i in range(40)], "path string, content string").coalesce(1)
+    judged = I.judge_instances(files).select("valid", F.spark_partition_id().alias("task")).collect()
+    assert len(judged) == 40 and all(r.valid for r in judged)
+    assert len({r.task for r in judged}) > 1

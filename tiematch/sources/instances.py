@@ -56,6 +56,8 @@ def judge_instances(files: DataFrame, path_col: str = "path", content_col: str =
     """One row per file: instance_id, header, n, pi_pct, pt_pct, body (array of lines),
     body_lines, format_ok (header and line count), valid and reason."""
     lines = F.filter(F.transform(F.split(F.col(content_col), "\n"), clean_line), lambda x: x != F.lit(""))
+    # Few bytes hold much work, so the number of tasks is set here.
+    files = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, path_col)
     j = files.select(F.col(path_col).alias("instance_id"), lines.alias("lines"))
     j = j.select(
         "instance_id",
@@ -97,6 +99,8 @@ def read_instances(files: DataFrame) -> DataFrame:
     """Entries of valid instances: instance_id, header, side, owner_id, candidate_id, rank, pos."""
     j = judge_instances(files).where("valid")
     ex = j.select("instance_id", "header", "n", F.posexplode("body").alias("i", "line"))
+    # The lists of one large file are taken apart by many tasks.
+    ex = ex.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, "instance_id", "i")
     return entries_from_tokens(owner_lists(ex), INSTANCE_KEYS)
 
 
