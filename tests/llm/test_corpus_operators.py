@@ -236,3 +236,9 @@ def test_every_whole_passage_of_a_large_benchmark(spark, data_root):
     benchmark = spark.createDataFrame([(i, p.decode()) for i, p in items.items()], "item_id bigint, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).where("share = 1").collect()}
     assert len(want) >= 2000 and not want - got
+
+
+def test_line_tables_that_grow_are_not_broadcast(spark):
+    plan = lambda df: df._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan(line_dedup._if_small(spark.range(10)))
+    assert "broadcast" not in plan(line_dedup._if_small(spark.range(200_000)))
