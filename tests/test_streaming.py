@@ -77,3 +77,13 @@ def test_saved_lists_are_not_broadcast(spark, tmp_path):
     joined = spark.range(10).join(J.parsed_lists(spark, f"{tmp_path}/lists"), "id", "left_anti")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_score_folders_do_not_grow_with_markets(spark, scratch):
+    rows = spark.range(300).selectExpr(
+        "id AS market_id", "'proposer' AS side", "1L AS owner_id", "2L AS candidate_id", "0.5D AS score", "timestamp'2026-01-01' AS recorded_at"
+    )
+    job = J.scores_job(scratch, buckets=8)
+    job.apply_batch(rows, 0)
+    assert job.read(spark, "ranked").count() == 300
+    assert len([f for f in os.listdir(job.out_path("ranked")) if "=" in f]) == 8

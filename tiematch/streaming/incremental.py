@@ -84,7 +84,8 @@ class IncrementalTable:
         spark = batch.sparkSession
         parts = self._parts()
         tagged = self._tag(batch)
-        tagged.write.mode("append").partitionBy(*parts).parquet(self.raw_path)
+        # Rows of a partition are brought together, else every task writes a file to each of them.
+        tagged.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self.raw_path)
         touched = tagged.select(*parts).distinct()
         raw = spark.read.schema(tagged.schema).parquet(self.raw_path)
         affected = raw.join(touched, parts, "left_semi").drop(BUCKET)
@@ -97,6 +98,7 @@ class IncrementalTable:
             markers = markers.withColumn(LIVE, F.lit(False)).select(*result.columns)
             (
                 result.unionByName(markers)
+                .hint("rebalance", *parts)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*parts)

@@ -54,11 +54,12 @@ def pref_lines_job(root: str) -> IncrementalTable:
     )
 
 
-def scores_job(root: str, buckets: int = 4) -> IncrementalTable:
-    """Ranked lists from scored rows, recomputed per touched owner bucket."""
-    return IncrementalTable(
-        root, ["market_id", "side"], {"ranked": S.rank_scores}, bucket_by=["owner_id"], buckets=buckets
-    )
+def scores_job(root: str, buckets: int = 64) -> IncrementalTable:
+    """Ranked lists from scored rows, recomputed per touched bucket of owners.
+
+    Buckets span all markets, so that the number of folders does not grow with that of markets.
+    """
+    return IncrementalTable(root, [], {"ranked": S.rank_scores}, bucket_by=S.OWNER, buckets=buckets)
 
 
 def instances_job(root: str) -> AppendPerBatch:
