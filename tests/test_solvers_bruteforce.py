@@ -184,3 +184,17 @@ def test_a_solve_killed_at_any_save_continues(spark, monkeypatch, scratch, small
             assert pairs_of(done) == pairs_of(want) and done.rounds == want.rounds
             assert sorted(done.trace.collect()) == sorted(want.trace.collect())
         assert done.market_rounds.where("solve_ms > 0").count() == want.market_rounds.count()
+
+
+def test_rounds_carry_only_the_held_edges_of_matched_proposers(spark, scratch):
+    """Everyone gets its first choice at once, so the other nine edges of each list can rest."""
+    edges = spark.range(200).selectExpr(
+        "1L AS market_id", "id div 10 AS proposer_id", "(id div 10 + id % 10) % 20 AS acceptor_id",
+        "id % 10 + 1 AS p_rank", "id % 10 + 1 AS p_pos", "id % 10 + 1 AS a_rank", "id % 10 + 1 AS a_pos",
+    )
+    for algorithm in SV.ALGORITHMS:
+        state = SV._propose(SV._initial_state(edges, ["market_id"]), ["market_id"], algorithm)
+        block = SV._Rounds(state, ["market_id"], algorithm, 0, f"{scratch}/{algorithm}")
+        block.run()
+        assert (block.awake.count(), block.edges, block.bids) == (20, 200, 0)
+        assert block.state().count() == 200
