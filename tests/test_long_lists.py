@@ -49,5 +49,14 @@ def test_long_list_is_spread(spark, entries, monkeypatch):
     assert {r["rank"] for r in back.collect()} == {1}
 
 
+def test_tasks_follow_the_entries(entries, monkeypatch):
+    """A task takes a bounded number of entries, however many there are, and no list is parted."""
+    monkeypatch.setattr(long_lists, "TASK_ENTRIES", 100)
+    lists, long = long_lists.gather_lists(entries, OWNER)
+    assert not long and lists.rdd.getNumPartitions() == entries.count() // 100 + 1
+    tasks = lists.groupBy(*OWNER).agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+    assert {r.tasks for r in tasks.collect()} == {1}
+
+
 def test_empty_table(entries):
     assert long_lists.rank_in_pieces(entries.limit(0), OWNER, "value").count() == 0

@@ -16,11 +16,25 @@ from tiematch.session import new_work_dir
 
 # Entries of one list that one task may sort, spilling to disk.
 LONG_LIST = 5_000_000
+# Entries in a task with many lists.
+TASK_ENTRIES = 500_000
 
 
-def has_long_list(rows: DataFrame, owner: list[str], limit: int = LONG_LIST) -> bool:
-    """Whether any owner has more than ``limit`` rows."""
-    return not rows.groupBy(*owner).count().where(F.col("count") > limit).isEmpty()
+def has_long_list(longest: int, limit: int = LONG_LIST) -> bool:
+    """Whether the longest list is too long for one task."""
+    return longest > limit
+
+
+def gather_lists(rows: DataFrame, owner: list[str]) -> tuple[DataFrame, bool]:
+    """``rows`` with those of each owner in one task, and whether some list is too long for that; if so, no row moves.
+
+    The number of tasks follows that of the rows, so that the memory of a task does not grow with the table.
+    """
+    sizes = rows.groupBy(*owner).count().agg(F.max("count").alias("longest"), F.sum("count").alias("entries")).first()
+    if has_long_list(sizes["longest"] or 0):
+        return rows, True
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, (sizes["entries"] or 0) // TASK_ENTRIES + 1)
+    return rows.repartition(tasks, *owner), False
 
 
 def rank_in_windows(rows: DataFrame, owner: list[str], value: str, descending: bool = False) -> DataFrame:
@@ -64,12 +78,11 @@ def rank_in_pieces(rows: DataFrame, owner: list[str], value: str, descending: bo
     )
 
 
-def rank_lists(
-    rows: DataFrame, owner: list[str], value: str, descending: bool = False, counted: DataFrame | None = None
-) -> DataFrame:
+def rank_lists(rows: DataFrame, owner: list[str], value: str, descending: bool = False, long: bool | None = None) -> DataFrame:
     """``rank`` and ``pos`` of every row in its owner's list, by windows unless a list is too long for one task.
 
-    ``counted`` may give rows that are cheaper to count than ``rows`` and hold at least as many for each owner.
+    ``long`` tells so for rows that :func:`gather_lists` has brought together.
     """
-    long = has_long_list(rows if counted is None else counted, owner)
+    if long is None:
+        rows, long = gather_lists(rows, owner)
     return (rank_in_pieces if long else rank_in_windows)(rows, owner, value, descending)

@@ -34,18 +34,18 @@ def rank_prefs(
     keys: Sequence[str],
     value: str,
     descending: bool = False,
-    counted: DataFrame | None = None,
+    long: bool | None = None,
 ) -> DataFrame:
     """Rank valued rows per owner: ``rank`` is the dense rank by ``value`` (ties share
     it) and ``pos`` the row number by ``value`` then ``candidate_id``.
 
     ``rows`` holds ``keys..., owner_id, candidate_id`` and ``value``, which is kept.
     Rows with a NULL candidate are owners without entries and keep NULL rank and
-    pos. ``counted``: see :func:`tiematch.operators.long_lists.rank_lists`.
+    pos. ``long``: see :func:`tiematch.operators.long_lists.rank_lists`.
     """
     owner = [*_keys(keys), "owner_id"]
     has = F.col("candidate_id").isNotNull()
-    ranked = rank_lists(rows.select(*owner, "candidate_id", value), owner, value, descending, counted)
+    ranked = rank_lists(rows.select(*owner, "candidate_id", value), owner, value, descending, long)
     return ranked.withColumns({c: F.when(has, F.col(c)) for c in ("rank", "pos")})
 
 

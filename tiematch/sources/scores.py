@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiematch.operators.long_lists import gather_lists
 from tiematch.operators.prefs import rank_prefs
 
 ENTRY = ["market_id", "side", "owner_id", "candidate_id"]
@@ -48,11 +49,6 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def roster(scores: DataFrame) -> DataFrame:
-    """Every (market_id, side, owner_id) found in any row."""
-    return scores.select(*OWNER).distinct()
-
-
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Ranked lists from scores: market_id, side, owner_id, candidate_id, score, rank, pos.
 
@@ -60,18 +56,11 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     (score descending, candidate_id). An owner without entries keeps one row
     with NULL candidate, score, rank and pos.
     """
-    return rank_current(latest_scores(scores), roster(scores), scores)
-
-
-def rank_current(current: DataFrame, owners: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Rank a table of current scores, adding NULL rows for roster owners without entries."""
-    ranked = rank_prefs(
-        current.select(*ENTRY, "score"), ["market_id", "side"], "score", descending=True, counted=counted
-    )
-    missing = owners.select(*OWNER).distinct().join(
-        current.select(*OWNER).distinct(), OWNER, "left_anti"
-    )
-    empty = missing.select(
+    # Rows are brought together by owner once; the latest scores and the ranks both follow from that.
+    lists, long = gather_lists(scores, OWNER)
+    ranked = rank_prefs(latest_scores(lists), ["market_id", "side"], "score", descending=True, long=long)
+    has_entry = F.col("candidate_id").isNotNull() & F.col("score").isNotNull()
+    empty = scores.groupBy(*OWNER).agg(F.bool_or(has_entry).alias("listed")).where("NOT listed").select(
         *OWNER,
         F.lit(None).cast("bigint").alias("candidate_id"),
         F.lit(None).cast("double").alias("score"),
