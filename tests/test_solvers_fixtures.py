@@ -76,3 +76,14 @@ def test_small_markets_run_all_their_rounds_in_one_block(spark):
     assert res.converged and res.rounds == 20
     assert [(first, last) for first, last, _ in res.save["blocks"]] == [(-1, 0), (0, 20)]
     assert {(r.proposer_id, r.acceptor_id) for r in res.pairs.collect()} == {(i, i) for i in range(1, 21)}
+
+
+def test_finished_markets_save_only_their_pairs(spark):
+    """Ten proposers each list the same ten acceptors; of the 100 edges, the ten held ones stay."""
+    edges = spark.range(100).selectExpr(
+        "1L AS market_id", "id div 10 AS proposer_id", "id % 10 AS acceptor_id",
+        "id % 10 + 1 AS p_rank", "id % 10 + 1 AS p_pos", "id div 10 + 1 AS a_rank", "id div 10 + 1 AS a_pos",
+    )
+    for small_market in (0, SV.SMALL_MARKET):
+        res = SV.solve(edges, SV.GALE_SHAPLEY, small_market=small_market)
+        assert sorted((r.proposer_id, r.acceptor_id) for r in res.state().collect()) == [(i, i) for i in range(10)]

@@ -10,41 +10,58 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 COUNTS = ("round_no", "proposals", "live_edges", "held_edges")
+USED = ("proposer_id", "acceptor_id", "p_rank", "p_pos", "a_rank", "a_pos", "held", "struck")
+ROWS = 100_000  # in a batch of results
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in four bytes each, if they all fit."""
+    if values.dtype == np.int64 and (not len(values) or (values.min() >= -(2**31) and values.max() < 2**31)):
+        return values.astype("int32")
+    return values
+
+
+def numbers(values: np.ndarray) -> array:
+    """Plain numbers, which Python reads faster from an array of its own."""
+    values = np.ascontiguousarray(narrow(values))
+    out = array("i" if values.dtype == np.int32 else "q")
+    out.frombytes(values.view("uint8"))
+    return out
 
 
 class SmallMarket:
     """The state of one market between rounds, from its live edges.
 
-    Edges are numbered by proposer and position, and acceptors by id. Arrays hold plain numbers, a
-    fifth of what Python's own integers take.
+    Edges are numbered by proposer and position, and acceptors by id. An edge takes about 30 bytes,
+    and three times that while the edges are sorted. ``columns`` is emptied on the way.
     """
 
-    def __init__(self, edges: pa.Table, kiraly: bool):
-        column = lambda name: edges[name].to_numpy()
+    def __init__(self, columns: dict[str, np.ndarray], kiraly: bool):
         self.kiraly, self.passes = kiraly, 2 if kiraly else 1
-        self.order = order = np.lexsort((column("p_pos"), column("proposer_id")))
-        numbers = lambda values: array("q", np.ascontiguousarray(values, "int64").tobytes())
-        starts = lambda *names: np.any([np.diff(column(c)[order], prepend=-1) != 0 for c in names], axis=0)
-        new_proposer = starts("proposer_id")
-        new_proposer[:1] = True
+        order = np.lexsort((columns["p_pos"], columns["proposer_id"]))
+        column = lambda name: columns.pop(name)[order]
+        ids = column("proposer_id")
+        new_proposer = np.append(True, ids[1:] != ids[:-1])
+        self.proposer_ids = ids[new_proposer]
         self.first = numbers(np.append(np.flatnonzero(new_proposer), len(order)))
-        self.proposer = array("i", (np.cumsum(new_proposer) - 1).astype("int32").tobytes())
+        self.proposer = numbers(np.cumsum(new_proposer) - 1)
+        self.acceptor_ids, acceptor = np.unique(column("acceptor_id"), return_inverse=True)
+        self.acceptor = numbers(acceptor)
+        del ids, acceptor
+        self.p_rank, self.p_pos, self.a_rank, self.a_pos = (numbers(column(c)) for c in ("p_rank", "p_pos", "a_rank", "a_pos"))
         # Edges that a proposer tries in any order have the same tier; Gale-Shapley tries them one by one.
-        tier = np.cumsum(new_proposer | starts("p_rank")) if kiraly else np.arange(len(order))
-        self.tier = array("i", tier.astype("int32").tobytes())
-        ids, acceptor = np.unique(column("acceptor_id")[order], return_inverse=True)
-        self.acceptor = array("i", acceptor.astype("int32").tobytes())
-        self.a_rank, self.a_pos = numbers(column("a_rank")[order]), numbers(column("a_pos")[order])
-        struck = column("struck")[order]
-        self.struck = array("i", struck.astype("int32").tobytes())
-        self.live = int(np.maximum(1 - struck.astype("int64"), 1).sum())
-        self.holder = array("q", [-1]) * len(ids)  # the edge that each acceptor holds
-        held = np.flatnonzero(column("held")[order]).tolist()
+        self.tier = self.p_rank if kiraly else range(len(order))
+        struck = column("struck").astype("int8")
+        self.struck = array("b", struck.tobytes())
+        self.live = int(np.maximum(1 - struck, 1).sum(dtype="int64"))
+        self.holder = array("q", [-1]) * len(self.acceptor_ids)  # the edge that each acceptor holds
+        held = np.flatnonzero(column("held")).tolist()
         for e in held:
             self.holder[self.acceptor[e]] = e
         self.held = len(held)
@@ -115,43 +132,56 @@ class SmallMarket:
         self.bids = self.next_bids(self.proposer[e] for e in lost)
 
 
-def run_rounds(edges: pa.Table, keys: list[str], kiraly: bool, first_round: int, rounds: int | None) -> pa.Table:
-    """The market's live edges after at most ``rounds`` rounds (None: all), and rows with the counts of its rounds.
+    def edges(self) -> Iterator[dict[str, np.ndarray]]:
+        """The state in batches: all live edges, or only those held once no edge bids any more."""
+        acceptor, proposer = np.frombuffer(self.acceptor, self.acceptor.typecode), np.frombuffer(self.proposer, self.proposer.typecode)
+        holder, struck = np.frombuffer(self.holder, "int64"), np.frombuffer(self.struck, "int8")
+        held = np.sort(holder[holder >= 0])
+        live = np.flatnonzero(struck < self.passes) if self.bids else held
+        uncertain = np.array([e for e in held.tolist() if self.uncertain(e)], "int64")
+        for start in range(0, len(live), ROWS):
+            e = live[start : start + ROWS]
+            given = {c: np.frombuffer(a, a.typecode)[e] for c in ("p_rank", "p_pos", "a_rank", "a_pos") for a in [getattr(self, c)]}
+            yield given | {
+                "proposer_id": self.proposer_ids[proposer[e]],
+                "acceptor_id": self.acceptor_ids[acceptor[e]],
+                "held": holder[acceptor[e]] == e,
+                "struck": struck[e],
+                "taken": holder[acceptor[e]] >= 0,
+                "uncertain": np.isin(e, uncertain),
+                "bid": np.isin(e, self.bids),
+            }
+
+
+def rounds_of_market(keys: list[str], kiraly: bool, first_round: int, rounds: int | None) -> Callable:
+    """A function that takes a market's live edges and gives its state after at most ``rounds`` rounds (None:
+    all), and rows with the counts of its rounds.
 
     ``stage`` says whether any edge will still bid; it is "counts" for rows that have only the keys and the
     bids, live and held edges at the start of a round.
     """
-    market, counts = SmallMarket(edges, kiraly), []
-    while market.bids and (rounds is None or len(counts) < rounds):
-        counts.append((first_round + len(counts), len(market.bids), market.live, market.held))
-        market.round()
-
-    def in_place(values: np.ndarray) -> np.ndarray:
-        """Values of the numbered edges, in the order in which the edges came."""
-        out = np.empty_like(values)
-        out[market.order] = values
-        return out
-
-    def marked(chosen: list[int]) -> pa.Array:
-        marks = np.zeros(len(edges), bool)
-        marks[market.order[chosen]] = True
-        return pa.array(marks)
-
-    taken = np.frombuffer(market.holder, "int64") >= 0
-    held = np.frombuffer(market.holder, "int64")[taken].tolist()
-    struck = in_place(np.frombuffer(market.struck, "int32"))
-    new = {
-        "struck": pa.array(struck),
-        "held": marked(held),
-        "taken": pa.array(in_place(taken[np.frombuffer(market.acceptor, "int32")])),
-        "uncertain": marked([e for e in held if market.uncertain(e)]),
-        "bid": marked(market.bids),
-    }
-    state = pa.table({c: new.get(c, edges[c]) for c in edges.column_names})
-    state = state.filter(pa.array(struck < market.passes))
-    state = state.append_column("stage", pa.array(["small" if market.bids else "done"] * len(state), pa.string()))
-    own = {c: pa.array([edges[c][0].as_py()] * len(counts), edges[c].type) for c in keys}
-    told = {c: pa.array([row[i] for row in counts], pa.int64()) for i, c in enumerate(COUNTS)}
-    told = pa.table(own | told | {"stage": pa.array(["counts"] * len(counts), pa.string())})
-    out = pa.concat_tables([state, told], promote_options="default")
-    return out.select([*edges.column_names, "stage", *COUNTS])
+
+    def run(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {c: [] for c in USED}
+        for batch in edges:
+            own, schema = {c: batch[c][0] for c in keys}, batch.schema
+            for c, values in parts.items():
+                # Copied, as a view of one column would keep the whole batch.
+                values.append(narrow(batch[c].to_numpy(zero_copy_only=False)).copy())
+        market, counts = SmallMarket({c: np.concatenate(parts.pop(c)) for c in USED}, kiraly), []
+        while market.bids and (rounds is None or len(counts) < rounds):
+            counts.append((first_round + len(counts), len(market.bids), market.live, market.held))
+            market.round()
+        types = {f.name: f.type for f in schema} | {"stage": pa.string()} | dict.fromkeys(COUNTS, pa.int64())
+
+        def rows(n: int, stage: str, values: dict) -> pa.RecordBatch:
+            values = values | {c: [v.as_py()] * n for c, v in own.items()} | {"stage": [stage] * n}
+            columns = [pa.array(values[c]).cast(t) if c in values else pa.nulls(n, t) for c, t in types.items()]
+            return pa.RecordBatch.from_arrays(columns, names=list(types))
+
+        for state in market.edges():
+            yield rows(len(state["held"]), "small" if market.bids else "done", state)
+        if counts:
+            yield rows(len(counts), "counts", dict(zip(COUNTS, zip(*counts))))
+
+    return run
