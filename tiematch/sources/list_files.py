@@ -28,6 +28,9 @@ LIST_LINE_SCHEMA = T.StructType(
 FILE_KEYS = ["market_id", "side"]
 LIST_KEYS = ["market_id", "side", "owner_id"]
 
+# Characters of list lines whose entries one task ranks: a line takes a hundred times its length once it is split.
+TASK_TEXT = 2_000_000
+
 REASONS = ("colon", "owner", "token", "leading_tie", "repeated_owner")
 
 
@@ -87,9 +90,12 @@ def accepted_lists(list_lines: DataFrame) -> DataFrame:
 def read_pref_lines(list_lines: DataFrame) -> DataFrame:
     """Parse list lines into entries: market_id, side, owner_id, candidate_id, rank, pos.
 
-    Owners with an empty accepted line keep one row with NULL candidate, rank and pos.
+    Owners with an empty accepted line keep one row with NULL candidate, rank and pos. The number of
+    tasks follows the text, so that the memory of a task does not grow with the table.
     """
-    return entries_from_tokens(accepted_lists(list_lines), LIST_KEYS)
+    text = list_lines.agg(F.sum(F.length("line"))).first()[0] or 0
+    tasks = max(list_lines.sparkSession.sparkContext.defaultParallelism, text // TASK_TEXT + 1)
+    return entries_from_tokens(accepted_lists(list_lines).repartition(tasks, *LIST_KEYS), LIST_KEYS)
 
 
 def quarantine_pref_lines(list_lines: DataFrame) -> DataFrame:
