@@ -54,7 +54,7 @@ def test_tasks_follow_the_entries(entries, monkeypatch):
     monkeypatch.setattr(long_lists, "TASK_ENTRIES", 100)
     lists, long = long_lists.gather_lists(entries, OWNER)
     assert not long and lists.rdd.getNumPartitions() == entries.count() // 100 + 1
-    tasks = lists.groupBy(*OWNER).agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+    tasks = lists.withColumn("task", F.spark_partition_id()).groupBy(*OWNER).agg(F.count_distinct("task").alias("tasks"))
     assert {r.tasks for r in tasks.collect()} == {1}
 
 
