@@ -61,6 +61,14 @@ def test_folder_of_instance_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/instances-rejected").count() == 1
 
 
+def test_instance_files_are_judged_once(spark, scratch):
+    # A made-up instance of one pair.
+    spark.createDataFrame([("a", "1\n1\n1")], "path string, content string").write.parquet(f"{scratch}/instance_files.parquet")
+    converted = instances.convert_benchmark_instances(spark, scratch, f"{scratch}/out")
+    assert converted.count() == 3
+    assert not any("instance_files" in f for f in converted.inputFiles())
+
+
 def test_huge_header_is_a_wrong_line_count(spark, scratch):
     # Made-up instance files: one declares more lines than a BIGINT can count twice over.
     files = [("bad", "9223372036854775807\n1\n1"), ("good", "1\n1\n1")]

@@ -37,6 +37,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df``, computed once and read back from a fresh folder under :func:`work_root`."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote during this run, on any file system."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -105,13 +105,18 @@ def read_instances(files: DataFrame) -> DataFrame:
 
 
 def convert_instances(files: DataFrame) -> DataFrame:
+    """The lines of :func:`convert_judged` for files that are not judged yet."""
+    return convert_judged(judge_instances(files))
+
+
+def convert_judged(judged: DataFrame) -> DataFrame:
     """Lines of the three files per instance: instance_id, file, line_no, line.
 
     ``config.txt`` holds the header; line i of ``men.list`` is ``i: `` and the i-th
     list line, line i of ``women.list`` the same for list line n+i. Tokens are
     copied as text. Instances with a bad header or line count give no rows.
     """
-    j = judge_instances(files).where("format_ok")
+    j = judged.where("format_ok")
     cfg = j.select(
         "instance_id", F.lit("config.txt").alias("file"), F.lit(1).cast("bigint").alias("line_no"), F.col("header").alias("line")
     )
