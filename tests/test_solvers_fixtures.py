@@ -87,3 +87,27 @@ def test_finished_markets_save_only_their_pairs(spark):
     for small_market in (0, SV.SMALL_MARKET):
         res = SV.solve(edges, SV.GALE_SHAPLEY, small_market=small_market)
         assert sorted((r.proposer_id, r.acceptor_id) for r in res.state().collect()) == [(i, i) for i in range(10)]
+
+
+def test_saves_pack_each_market_into_one_row(spark, scratch, monkeypatch):
+    # A made-up market in which all four proposers rank the acceptors alike, so that one more is settled in each round.
+    men, women = (";".join(f"{i}: 1 2 3 4" for i in range(1, 5)) for _ in range(2))
+    edges, write, saves = market_edges(spark, {1: (men, women)}), SV._write_save, []
+
+    def killed_after_two_saves(spark, state_dir, run, save):
+        write(spark, state_dir, run, save)
+        saves.append(save)
+        if len(saves) == 2:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(SV, "_write_save", killed_after_two_saves)
+    with pytest.raises(KeyboardInterrupt):
+        SV.solve_or_resume(edges, scratch, save_every=2, algorithm="gale_shapley")
+    assert spark.read.parquet(*saves[1]["packed"]).count() == 1
+    for more in (0, 1):  # a run that ends early leaves edges
+        state = SV.resume(spark, scratch, max_rounds=more).state()
+        assert canon(state) == canon(SV.solve(edges, "gale_shapley", max_rounds=2 + more).state())
+
+
+def canon(df):
+    return sorted(map(str, df.select(sorted(df.columns)).collect()))
