@@ -117,3 +117,9 @@ def test_files_of_one_table_part_are_judged_by_several_tasks(spark):
     judged = I.judge_instances(files).select("valid", F.spark_partition_id().alias("task")).collect()
     assert len(judged) == 40 and all(r.valid for r in judged)
     assert len({r.task for r in judged}) > 1
+
+
+def test_list_lines_are_shuffled_once(spark):
+    entries = read_pref_lines(lines_df(spark, {1: ("1: 1 2; 2: 2", "1: 1; 2: 1 2")}))
+    plan = entries._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -27,6 +27,7 @@ LIST_LINE_SCHEMA = T.StructType(
 
 FILE_KEYS = ["market_id", "side"]
 LIST_KEYS = ["market_id", "side", "owner_id"]
+OWN_LINE = [*LIST_KEYS, "alone"]
 
 # Characters of list lines whose entries one task ranks: a line takes a hundred times its length once it is split.
 TASK_TEXT = 2_000_000
@@ -34,22 +35,28 @@ TASK_TEXT = 2_000_000
 REASONS = ("colon", "owner", "token", "leading_tie", "repeated_owner")
 
 
-def judge_lines(list_lines: DataFrame) -> DataFrame:
+def judge_lines(list_lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every non-blank line with its parsed owner, tokens and rejection ``reason``.
 
     ``reason`` is NULL for accepted lines, otherwise the first rule that fails:
     colon, owner, token, leading_tie, repeated_owner. Rows that repeat a
     ``(market_id, side, line_no)`` are copies of one line and count once.
-    Columns: market_id, side, line_no, line, owner_id, tokens, reason, copy_no.
+    The lines of an owner are brought together once, as text, in ``tasks`` tasks; what follows by
+    OWN_LINE moves no more rows. Columns: market_id, side, line_no, line, owner_id, alone, tokens, reason, copy_no.
     """
     lines = list_lines.select(*FILE_KEYS, "line_no", "line").where(~is_blank(F.col("line")))
     parts = F.split(F.col("line"), ":", -1)
     n_colon = F.size(parts) - 1
+    lines = lines.withColumn("owner_id", F.when(n_colon == 1, parse_owner(parts[0])))
+    # Lines without an owner are kept apart by number, so that they don't meet in one task.
+    lines = lines.withColumn("alone", F.when(F.col("owner_id").isNull(), F.col("line_no")))
+    lines = lines.repartition(*([tasks] if tasks else []), *OWN_LINE)
     lines = lines.select(
         *FILE_KEYS,
         "line_no",
         "line",
-        F.when(n_colon == 1, parse_owner(parts[0])).alias("owner_id"),
+        "owner_id",
+        "alone",
         F.when(n_colon == 1, split_tokens(parts[1])).alias("tokens"),
         n_colon.alias("n_colon"),
     )
@@ -63,9 +70,7 @@ def judge_lines(list_lines: DataFrame) -> DataFrame:
     )
     lines = lines.withColumn("reason", shape)
     # An owner on two or more distinct well-formed lines of one file loses all of them.
-    # Lines without an owner are kept apart by number, so that they don't meet in one task.
-    alone = F.when(F.col("owner_id").isNull(), F.col("line_no"))
-    same_owner = Window.partitionBy(*LIST_KEYS, alone)
+    same_owner = Window.partitionBy(*OWN_LINE)
     ok_line = F.when(F.col("reason").isNull(), F.col("line_no"))
     repeated = F.min(ok_line).over(same_owner) != F.max(ok_line).over(same_owner)
     lines = lines.withColumn(
@@ -74,17 +79,15 @@ def judge_lines(list_lines: DataFrame) -> DataFrame:
             F.col("reason")
         ),
     )
-    copies = Window.partitionBy(*LIST_KEYS, alone, "line_no").orderBy("line")
+    copies = Window.partitionBy(*OWN_LINE, "line_no").orderBy("line")
     lines = lines.withColumn("copy_no", F.row_number().over(copies))
     return lines.drop("n_colon")
 
 
-def accepted_lists(list_lines: DataFrame) -> DataFrame:
-    """One row per accepted line: market_id, side, owner_id, tokens."""
-    j = judge_lines(list_lines)
-    return j.where(F.col("reason").isNull() & (F.col("copy_no") == 1)).select(
-        *LIST_KEYS, "tokens"
-    )
+def accepted_lists(list_lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per accepted line: market_id, side, owner_id, alone (always NULL), tokens."""
+    j = judge_lines(list_lines, tasks)
+    return j.where(F.col("reason").isNull() & (F.col("copy_no") == 1)).select(*OWN_LINE, "tokens")
 
 
 def read_pref_lines(list_lines: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def read_pref_lines(list_lines: DataFrame) -> DataFrame:
     """
     text = list_lines.agg(F.sum(F.length("line"))).first()[0] or 0
     tasks = max(list_lines.sparkSession.sparkContext.defaultParallelism, text // TASK_TEXT + 1)
-    return entries_from_tokens(accepted_lists(list_lines).repartition(tasks, *LIST_KEYS), LIST_KEYS)
+    return entries_from_tokens(accepted_lists(list_lines, tasks), OWN_LINE).drop("alone")
 
 
 def quarantine_pref_lines(list_lines: DataFrame) -> DataFrame:
