@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tiematch.operators import max_matching
 from tiematch.operators.max_matching import maximum_matching
 
 SCHEMA = "market_id bigint, proposer_id bigint, acceptor_id bigint"
@@ -42,11 +43,19 @@ def test_largest_matching_of_random_markets(spark):
                 used |= {("p", p), ("a", a)}
                 start.append((m, p, a))
     edges = spark.createDataFrame([(m, *e) for m, es in markets.items() for e in es], SCHEMA)
-    found = maximum_matching(edges, spark.createDataFrame(start, SCHEMA)).collect()
-    assert len({(r.market_id, r.proposer_id) for r in found}) == len({(r.market_id, r.acceptor_id) for r in found}) == len(found)
-    assert all((r.proposer_id, r.acceptor_id) in markets[r.market_id] for r in found)
-    sizes = {m: sum(r.market_id == m for r in found) for m in markets}
-    assert sizes == {m: largest(es) for m, es in markets.items()}
+    for small_market in (0, 30, max_matching.SMALL_MARKET):  # every market distributed, some of them, and none
+        found = maximum_matching(edges, spark.createDataFrame(start, SCHEMA), small_market=small_market).collect()
+        assert len({(r.market_id, r.proposer_id) for r in found}) == len({(r.market_id, r.acceptor_id) for r in found}) == len(found)
+        assert all((r.proposer_id, r.acceptor_id) in markets[r.market_id] for r in found)
+        sizes = {m: sum(r.market_id == m for r in found) for m in markets}
+        assert sizes == {m: largest(es) for m, es in markets.items()}
+
+
+def test_small_markets_need_no_job_for_each_level(spark, monkeypatch):
+    monkeypatch.setattr(max_matching, "_search", None)
+    edges = spark.createDataFrame([(1, i, i + k) for i in range(9) for k in (0, 1)], SCHEMA)
+    start = spark.createDataFrame([(1, i, i + 1) for i in range(8)], SCHEMA)
+    assert maximum_matching(edges, start).count() == 9
 
 
 def test_no_edges(spark):

@@ -8,7 +8,8 @@ share a participant, and all the paths that end at an unmatched acceptor can be
 together, one for each tree. When a phase finds none in a market, none exists, and the market's
 matching is the largest (Berge's theorem).
 
-Every level is saved. Acceptors that many proposers reach are reduced to one row per task before
+Markets whose edges fit into one task are grouped by Spark and search there, in the same way, one level
+a step for all trees. In the larger ones, every level is saved. Acceptors that many proposers reach are reduced to one row per task before
 the shuffle; a path is carried along as an array, whose length is the number of levels.
 """
 
@@ -17,11 +18,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tiematch.operators import augmenting
 from tiematch.session import new_work_dir
 
+# Edges of a market that is searched in one task, at about 100 bytes each.
+SMALL_MARKET = 20_000_000
+TASK_EDGES = 1_000_000  # in a task with many small markets
+
+# Tasks get the code with their work, so workers need not have this package.
+cloudpickle.register_pickle_by_value(augmenting)
+
 
 class _Saved:
     """Tables written under one folder, which is this run's own."""
@@ -65,15 +75,8 @@ def _search(edges: DataFrame, pairs: DataFrame, roots: DataFrame, keys: list[str
     return best.select(*keys, F.inline("path"))
 
 
-def maximum_matching(edges: DataFrame, pairs: DataFrame, keys: Sequence[str] = ("market_id",)) -> DataFrame:
-    """A largest matching of every market: keys..., proposer_id, acceptor_id.
-
-    ``pairs`` is a one-to-one matching over ``edges`` to start from; the closer it is, the
-    fewer phases follow.
-    """
-    keys, save = list(keys), _Saved(edges)
-    edges, _ = save(edges.select(*keys, "proposer_id", "acceptor_id"))
-    pairs, _ = save(pairs.select(*keys, "proposer_id", "acceptor_id"))
+def _by_levels(edges: DataFrame, pairs: DataFrame, keys: list[str], save: _Saved) -> DataFrame:
+    """The largest matchings of markets of any size, each level of the search distributed."""
     open_markets = edges.select(*keys).distinct()
     while True:
         proposers = edges.select(*keys, "proposer_id").distinct().join(open_markets, keys, "left_semi")
@@ -84,3 +87,31 @@ def maximum_matching(edges: DataFrame, pairs: DataFrame, keys: Sequence[str] = (
         found, _ = save(found)
         pairs, _ = save(pairs.join(found, [*keys, "proposer_id"], "left_anti").unionByName(found))
         open_markets = found.select(*keys).distinct()
+
+
+def maximum_matching(
+    edges: DataFrame, pairs: DataFrame, keys: Sequence[str] = ("market_id",), small_market: int = SMALL_MARKET
+) -> DataFrame:
+    """A largest matching of every market: keys..., proposer_id, acceptor_id.
+
+    ``pairs`` is a one-to-one matching over ``edges`` to start from; the closer it is, the
+    fewer phases follow. Markets with at most ``small_market`` edges are searched in one task each.
+    """
+    keys, save = list(keys), _Saved(edges)
+    pair = [*keys, "proposer_id", "acceptor_id"]
+    # Both as rows of one table, so that they meet without a join.
+    both = edges.select(*pair, F.lit(False).alias("held")).unionByName(pairs.select(*pair, F.lit(True).alias("held")))
+    both, seen = save(both)
+    sizes = both.groupBy(*keys).agg(F.count_if(~F.col("held")).alias("n"))
+    sizes, large = save(sizes.where(F.col("n") > small_market))
+    small = both
+    if large["rows"]:
+        small = both.join(F.broadcast(sizes), keys, "left_anti")
+        both = both.join(F.broadcast(sizes.select(*keys)), keys)
+    tasks = max(4 * edges.sparkSession.sparkContext.defaultParallelism, seen["rows"] // TASK_EDGES)
+    small = small.repartition(tasks, *keys).groupBy(*keys)
+    found, _ = save(small.applyInArrow(augmenting.largest_of_market(keys), edges.select(*pair).schema))
+    if not large["rows"]:
+        return found
+    held = both.where("held").select(*pair)
+    return found.unionByName(_by_levels(both.where("NOT held").select(*pair), held, keys, save))

@@ -15,7 +15,7 @@ from tiematch.operators import prefs as P
 from tiematch.operators import solvers as SV
 from tiematch.operators.audit import blocking_pairs_of_solution, verify_solution
 from tiematch.operators.max_matching import maximum_matching
-from tiematch.session import new_work_dir, read_table
+from tiematch.session import new_work_dir, read_table, saved
 from tiematch.sources import scores as S
 
 KEYS = ["market_id"]
@@ -201,9 +201,9 @@ def matching_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matching_size_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kiraly's matching size per market against the largest one-to-one matching its edges allow."""
-    res = solve_scored(spark, data_dir, SV.KIRALY)
-    pairs = res.pairs
-    largest = maximum_matching(edges_of(ranked(spark, data_dir)), pairs, KEYS)
+    edges = saved(edges_of(ranked(spark, data_dir)), "edges")
+    pairs = SV.solve(edges, SV.KIRALY, keys=KEYS).pairs
+    largest = maximum_matching(edges, pairs, KEYS)
     size = pairs.groupBy("market_id").agg(F.count("*").alias("size"))
     ceiling = largest.groupBy("market_id").agg(F.count("*").alias("ceiling"))
     return size.join(ceiling, "market_id").select(
@@ -219,9 +219,7 @@ def compare_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gale-Shapley against Kiraly per market with edges: sizes, rounds and the gain."""
     scores = load(spark, data_dir)
     edges = edges_of(S.rank_scores(scores))
-    e_dir = new_work_dir(spark, "edges")
-    edges.write.parquet(e_dir)
-    edges = spark.read.parquet(e_dir)
+    edges = saved(edges, "edges")
     gs = SV.solve(edges, SV.GALE_SHAPLEY, keys=KEYS)
     ki = SV.solve(edges, SV.KIRALY, keys=KEYS)
     n_edges = edges.groupBy("market_id").agg(F.count("*").alias("edges"))
