@@ -86,3 +86,10 @@ def test_recoverable_run_can_be_started_again(spark, folder, scratch):
     assert written == list_files.match_list_files(spark, folder).count() == sum(r.matching_size for r in rows[0])
     edges = list_files.mutual_edges(spark, folder).groupBy("market_id").count().collect()
     assert sorted((r.market_id, r.edges) for r in rows[0]) == sorted(map(tuple, edges))
+
+
+@pytest.mark.parametrize("query", [scored.list_extension_offers])
+def test_reports_rank_the_scores_once(spark, data_root, query):
+    report = query(spark, os.path.join(data_root, "odd"))
+    assert report.count() > 0
+    assert not any("pref_scores" in f for f in report.inputFiles())

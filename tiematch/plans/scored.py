@@ -288,7 +288,7 @@ def list_extension_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They list the participant, are not listed by it, and have no partner or a worse-ranked one.
     """
-    lists = ranked(spark, data_dir)
+    lists = saved(ranked(spark, data_dir), "ranked-lists")  # read five times
     held = SV.solve(edges_of(lists), SV.KIRALY, keys=KEYS).held
     other = F.when(F.col("side") == S.PROPOSER, S.ACCEPTOR).otherwise(S.PROPOSER)
     side = lambda s, owner, rank: held.select("market_id", F.lit(s).alias("side"), F.col(owner).alias("owner_id"), F.col(rank).alias("held"))
