@@ -88,7 +88,7 @@ def test_recoverable_run_can_be_started_again(spark, folder, scratch):
     assert sorted((r.market_id, r.edges) for r in rows[0]) == sorted(map(tuple, edges))
 
 
-@pytest.mark.parametrize("query", [scored.list_extension_offers])
+@pytest.mark.parametrize("query", [scored.list_extension_offers, scored.unmatched_participants])
 def test_reports_rank_the_scores_once(spark, data_root, query):
     report = query(spark, os.path.join(data_root, "odd"))
     assert report.count() > 0

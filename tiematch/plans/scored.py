@@ -324,9 +324,8 @@ def partner_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster owners of either side left unmatched by Kiraly, with edges and list length."""
-    scores = load(spark, data_dir)
-    r = S.rank_scores(scores)
-    edges = edges_of(r)
+    r = saved(ranked(spark, data_dir), "ranked-lists")
+    edges = saved(edges_of(r), "edges")
     res = SV.solve(edges, SV.KIRALY, keys=KEYS)
     pairs = res.pairs
     matched = pairs.select("market_id", F.lit(S.PROPOSER).alias("side"), F.col("proposer_id").alias("owner_id")).unionByName(
